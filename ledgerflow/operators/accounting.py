@@ -124,12 +124,13 @@ def snapshot_rows(balances: DataFrame, as_of, tz: str = LOCAL_TZ) -> DataFrame:
     Wallet 1 is primary and wallets 2 and 3 promotion (NULL when the account
     has none); other types count in neither.  The key is the account id
     followed by the local month of ``as_of``; ``month`` labels the month
-    before it, taken after converting to local time.
+    before it, taken after converting to local time.  Balances without an
+    account have no key and are left out.
     """
     at = F.lit(as_of).cast("timestamp_ntz") if not isinstance(as_of, Column) else as_of
     current_month = month_key(to_local(at, tz))
     t = F.col("balance_type_id")
-    per_account = balances.groupBy("account_id").agg(
+    per_account = balances.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(
         F.sum(F.when(t == 1, F.col("amount"))).cast(TOTAL).alias("primary_balance"),
         F.sum(F.when(t.isin(2, 3), F.col("amount"))).cast(TOTAL).alias("promotion_balance"))
     return per_account.select(

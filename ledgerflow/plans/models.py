@@ -38,40 +38,34 @@ class BillingModels:
         self._customer_history_in = customer_history
         self._v4_destination = v4_destination
         self._first_cycle_existing = first_cycle_existing
-        self._written: dict[str, DataFrame] = {}
 
-    def materialize(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as table ``name`` (when a store is set) and return what later steps should read."""
+    def materialize(self, prop: str, table: str | None = None) -> DataFrame:
+        """Write model ``prop`` as a table (when a store is set); later models read the written version."""
+        df = getattr(self, prop)
         if self.store is None:
             return df
-        out = self.store.write(name, df)
-        self._written[name] = out
+        out = self.store.write(table or prop, df)
+        self.__dict__[prop] = out
         return out
 
-    def _get(self, name: str, build):
-        if name in self._written:
-            return self._written[name]
-        return build()
-
     # -- accounting ---------------------------------------------------------------
     @cached_property
     def ledger(self) -> DataFrame:
-        return self._get("fact_balance_adjustments",
-                         lambda: acc.fact_balance_adjustments(self.t["balance_adjustments"], self.tz))
+        return acc.fact_balance_adjustments(self.t["balance_adjustments"], self.tz)
 
     @cached_property
     def invoices_dim(self) -> DataFrame:
-        return self._get("dim_invoices", lambda: acc.dim_invoices(self.t["invoices"]))
+        return acc.dim_invoices(self.t["invoices"])
 
     @cached_property
     def decreases(self) -> DataFrame:
-        return self._get("report_decrease_balance_adjustments", lambda: acc.report_decrease_balance_adjustments(
-            self.ledger, self.invoices_dim, self.t["accounts"]))
+        return acc.report_decrease_balance_adjustments(
+            self.ledger, self.invoices_dim, self.t["accounts"])
 
     @cached_property
     def increases(self) -> DataFrame:
-        return self._get("report_increase_balance_adjustments", lambda: acc.report_increase_balance_adjustments(
-            self.ledger, self.t["payments"], self.t["accounts"]))
+        return acc.report_increase_balance_adjustments(
+            self.ledger, self.t["payments"], self.t["accounts"])
 
     # -- version-4 extraction ---------------------------------------------------------
     @cached_property
@@ -97,30 +91,28 @@ class BillingModels:
     def v4_invoices(self) -> DataFrame:
         from ledgerflow.operators.changes import upsert_with_deletes
 
-        def build():
-            if self._v4_destination is None:
-                return sales.v4_invoices_table(self.v4_sync)
-            return upsert_with_deletes(self._v4_destination, self.v4_sync, v4.V4_INVOICE_KEY, None)
-        return self._get("v4_invoices", build)
+        if self._v4_destination is None:
+            return sales.v4_invoices_table(self.v4_sync)
+        return upsert_with_deletes(self._v4_destination, self.v4_sync, v4.V4_INVOICE_KEY, None)
 
     # -- sales -------------------------------------------------------------------------------
     @cached_property
     def customer_history(self) -> DataFrame:
-        return self._get("customer_history", lambda: sales.snapshot_customers(
-            self.t["crm_customers"], self._customer_history_in, self.as_of))
+        return sales.snapshot_customers(
+            self.t["crm_customers"], self._customer_history_in, self.as_of)
 
     @cached_property
     def customers(self) -> DataFrame:
-        return self._get("dim_customer", lambda: sales.dim_customer(self.customer_history))
+        return sales.dim_customer(self.customer_history)
 
     @cached_property
     def first_cycle(self) -> DataFrame:
-        return self._get("dim_first_cycle", lambda: sales.dim_first_cycle_incremental(
-            self.t["invoices"], self._first_cycle_existing, self.tz))
+        return sales.dim_first_cycle_incremental(
+            self.t["invoices"], self._first_cycle_existing, self.tz)
 
     @cached_property
     def sale_accounts(self) -> DataFrame:
-        return self._get("dim_sale_account", lambda: sales.dim_sale_account(self.t["accounts"], self.first_cycle))
+        return sales.dim_sale_account(self.t["accounts"], self.first_cycle)
 
     @cached_property
     def usages_v3(self) -> DataFrame:
@@ -132,7 +124,7 @@ class BillingModels:
 
     @cached_property
     def usages(self) -> DataFrame:
-        return self._get("fact_usages", lambda: sales.fact_usages(self.usages_v3, self.usages_v4))
+        return sales.fact_usages(self.usages_v3, self.usages_v4)
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -140,27 +132,27 @@ class BillingModels:
 
     @cached_property
     def growth(self) -> DataFrame:
-        return self._get("fact_growth", lambda: sales.fact_growth(self.usages, self.calendar))
+        return sales.fact_growth(self.usages, self.calendar)
 
     @cached_property
     def payment_requests(self) -> DataFrame:
-        return self._get("fact_payment_requests", lambda: sales.fact_payment_requests(
-            self.t["payment_requests"], self.sale_accounts, self.t["whitelist_users"], self.tz))
+        return sales.fact_payment_requests(
+            self.t["payment_requests"], self.sale_accounts, self.t["whitelist_users"], self.tz)
 
     @cached_property
     def revenue(self) -> DataFrame:
-        return self._get("report_revenue", lambda: sales.report_revenue(
-            self.usages, self.sale_accounts, self.customers))
+        return sales.report_revenue(
+            self.usages, self.sale_accounts, self.customers)
 
     @cached_property
     def churn(self) -> DataFrame:
-        return self._get("report_churn_customers", lambda: sales.report_churn_customers(
-            self.payment_requests, self.sale_accounts, self.customers))
+        return sales.report_churn_customers(
+            self.payment_requests, self.sale_accounts, self.customers)
 
     @cached_property
     def overdue(self) -> DataFrame:
-        return self._get("report_overdue_payment_request", lambda: sales.report_overdue_payment_request(
-            self.payment_requests, self.sale_accounts))
+        return sales.report_overdue_payment_request(
+            self.payment_requests, self.sale_accounts)
 
 
 def _null_ts():
