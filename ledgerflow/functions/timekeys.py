@@ -92,7 +92,7 @@ def parse_utc_instant(text: Column | str) -> Column:
     one is taken as UTC already.  Unreadable text is an error, not a null.
     """
     s = F.trim(_col(text))
-    with_offset = F.timestampadd("MICROSECOND", F.unix_micros(F.to_timestamp(s)),
+    with_offset = F.timestamp_add("MICROSECOND", F.unix_micros(F.to_timestamp(s)),
                                  F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     naive = F.to_timestamp_ntz(s)
     parsed = F.when(s.rlike(_OFFSET), with_offset).otherwise(naive)

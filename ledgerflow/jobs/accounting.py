@@ -44,11 +44,11 @@ def report_decrease_balance_adjustments(spark: SparkSession, source_dir: str) ->
 
 
 def report_customer_usages(spark: SparkSession, source_dir: str) -> DataFrame:
-    return acc.report_customer_usages(_models(spark, source_dir).decreases)
+    return acc.report_customer_usages(_models(spark, source_dir).charges)
 
 
 def report_monthly_customer_usages(spark: SparkSession, source_dir: str) -> DataFrame:
-    return acc.report_monthly_customer_usages(_models(spark, source_dir).decreases)
+    return acc.report_monthly_customer_usages(_models(spark, source_dir).charges)
 
 
 def monthly_balance_snapshot(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_SNAPSHOT_AS_OF) -> DataFrame:
@@ -97,12 +97,12 @@ def reconcile_balances(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def reconcile_details(spark: SparkSession, source_dir: str) -> DataFrame:
     m, st = _statement(spark, source_dir)
-    return quality.reconcile_details(st, m.increases, m.decreases)
+    return quality.reconcile_details(st, m.topups, m.charges)
 
 
 def reconciliation_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     m, st = _statement(spark, source_dir)
     return quality.reconciliation_counts(quality.reconcile_balances(st),
-                                         quality.reconcile_details(st, m.increases, m.decreases))
+                                         quality.reconcile_details(st, m.topups, m.charges))
 
 

@@ -58,33 +58,45 @@ def _split(amount: Column, primary: bool) -> Column:
     return F.when(is_primary if primary else ~is_primary, amount).otherwise(F.lit(0))
 
 
-def report_increase_balance_adjustments(ledger: DataFrame, payments: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Top-ups of non-test accounts with payment method and notes, ordered by time."""
+def report_increase_balance_adjustments(ledger: DataFrame, payments: DataFrame, accounts: DataFrame,
+                                        ordered: bool = True) -> DataFrame:
+    """Top-ups of non-test accounts with payment method and notes, ordered by time.
+
+    ``ordered=False`` leaves out the final sort, for results that feed
+    another aggregate or a stream.
+    """
     inc = ledger.where(F.col("type") == "increase")
     acc = _non_test(accounts).select(F.col("id").alias("_acc"), "email")
     pay = payments.select(F.col("id").alias("_pay"), "method", "notes")
     j = inc.join(acc, inc["account_id"] == acc["_acc"]).join(pay, inc["payment_id"] == pay["_pay"], "left")
-    return j.select(
+    out = j.select(
         "email", "month", "created_at", "method", F.col("amount").alias("total_amount"),
         _split(F.col("amount"), True).cast("double").alias("primary_amount"),
         _split(F.col("amount"), False).cast("double").alias("promotion_amount"),
-        "notes").orderBy(F.col("created_at").asc_nulls_last())
+        "notes")
+    return out.orderBy(F.col("created_at").asc_nulls_last()) if ordered else out
 
 
-def report_decrease_balance_adjustments(ledger: DataFrame, invoices_dim: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Charges of non-test accounts with the open or paid invoice's service and cycle."""
+def report_decrease_balance_adjustments(ledger: DataFrame, invoices_dim: DataFrame, accounts: DataFrame,
+                                        ordered: bool = True) -> DataFrame:
+    """Charges of non-test accounts with the open or paid invoice's service and cycle.
+
+    Ordered by email, service and time unless ``ordered=False``.
+    """
     dec = ledger.where(F.col("type") == "decrease")
     acc = _non_test(accounts).select(F.col("id").alias("_acc"), "email")
     inv = invoices_dim.select(F.col("id").alias("_inv"), "service_type", "billing_cycle")
     j = dec.join(acc, dec["account_id"] == acc["_acc"]).join(inv, dec["invoice_id"] == inv["_inv"], "left")
-    return j.select(
+    out = j.select(
         F.col("id").alias("balance_adjustment_id"), "email", "month", "created_at", "service_type",
         "billing_cycle", F.col("amount").alias("total_amount"),
         _split(F.col("amount"), True).cast("decimal(18,2)").alias("primary_amount"),
         _split(F.col("amount"), False).cast("decimal(18,2)").alias("promotion_amount"),
-        F.col("_inv").alias("invoice_id"),
-    ).orderBy(F.col("email").asc_nulls_last(), F.col("service_type").asc_nulls_last(),
-              F.col("created_at").asc_nulls_last())
+        F.col("_inv").alias("invoice_id"))
+    if not ordered:
+        return out
+    return out.orderBy(F.col("email").asc_nulls_last(), F.col("service_type").asc_nulls_last(),
+                       F.col("created_at").asc_nulls_last())
 
 
 def report_customer_usages(decreases: DataFrame) -> DataFrame:

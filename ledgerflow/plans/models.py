@@ -62,6 +62,18 @@ class BillingModels:
         return acc.report_decrease_balance_adjustments(
             self.ledger, self.invoices_dim, self.t["accounts"])
 
+    @cached_property
+    def charges(self) -> DataFrame:
+        """Charge report rows without the report's sort, for aggregates built on them."""
+        return acc.report_decrease_balance_adjustments(self.ledger, self.invoices_dim, self.t["accounts"],
+                                                       ordered=False)
+
+    @cached_property
+    def topups(self) -> DataFrame:
+        """Top-up report rows without the report's sort."""
+        return acc.report_increase_balance_adjustments(self.ledger, self.t["payments"], self.t["accounts"],
+                                                       ordered=False)
+
     @cached_property
     def increases(self) -> DataFrame:
         return acc.report_increase_balance_adjustments(

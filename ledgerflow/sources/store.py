@@ -13,6 +13,7 @@ works on local disk, HDFS or an object store.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import uuid
 
@@ -180,7 +181,8 @@ class Bookmarks:
         return None if row is None else row[0]
 
     def set_many(self, values: dict, method: str = "INCREMENTAL") -> None:
-        new = self.spark.createDataFrame([(k, method, v) for k, v in values.items()], BOOKMARK_SCHEMA)
+        rows = [(k, method, dt.datetime.fromisoformat(v) if isinstance(v, str) else v) for k, v in values.items()]
+        new = self.spark.createDataFrame(rows, BOOKMARK_SCHEMA)
         kept = self.frame().join(new.select("stream"), "stream", "left_anti")
         self.table.write(kept.unionByName(new).coalesce(1))
 
