@@ -11,6 +11,8 @@ sort by time), a month ``YYYY-MM`` (sorts as text) and a date id
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,21 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def instant(value) -> Column:
+    """A ``timestamp_ntz`` column of an instant given as text, a naive ``datetime`` or a column.
+
+    A ``datetime`` is passed as its ISO text, so no session or process time
+    zone ever shifts it.
+    """
+    if isinstance(value, Column):
+        return value.cast("timestamp_ntz")
+    if isinstance(value, dt.datetime):
+        value = value.replace(tzinfo=None).isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        value = value.isoformat()
+    return F.lit(value).cast("timestamp_ntz")
+
+
 def to_local(ts: Column | str, tz: str = LOCAL_TZ) -> Column:
     """Local wall time of a UTC ``timestamp_ntz``."""
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), _col(ts))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.lookups import WALLET_NAMES, lookup
-from ledgerflow.functions.timekeys import LOCAL_TZ, date_id, month_key, shift_month, to_local
+from ledgerflow.functions.timekeys import LOCAL_TZ, date_id, instant, month_key, shift_month, to_local
 from ledgerflow.schemas import TOTAL
 
 OPEN_OR_PAID = ("open", "paid")
@@ -124,7 +124,7 @@ def live_balances(adjustments: DataFrame, as_of) -> DataFrame:
     One row per (account_id, balance_type_id), a NULL type being a key of
     its own: ``amount`` is the signed sum, ``_updated`` the latest ledger time.
     """
-    at = F.lit(as_of).cast("timestamp_ntz") if not isinstance(as_of, Column) else as_of
+    at = instant(as_of)
     return (adjustments.where(F.col("_updated") < at)
             .groupBy("account_id", "balance_type_id")
             .agg(F.sum(signed_amount()).cast(TOTAL).alias("amount"), F.max("_updated").alias("_updated")))
@@ -139,7 +139,7 @@ def snapshot_rows(balances: DataFrame, as_of, tz: str = LOCAL_TZ) -> DataFrame:
     before it, taken after converting to local time.  Balances without an
     account have no key and are left out.
     """
-    at = F.lit(as_of).cast("timestamp_ntz") if not isinstance(as_of, Column) else as_of
+    at = instant(as_of)
     current_month = month_key(to_local(at, tz))
     t = F.col("balance_type_id")
     per_account = balances.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(

@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.timekeys import instant
+
 
 def _as_list(keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -30,7 +32,7 @@ def incremental_extract(source: DataFrame, bookmark, cursor_col: str = "_updated
     as a scalar column: the greatest cursor of the extract, or ``bookmark``
     when it is empty.
     """
-    b = F.lit(bookmark).cast("timestamp_ntz") if not isinstance(bookmark, Column) else bookmark
+    b = instant(bookmark)
     changes = source.where(F.col(cursor_col) >= b)
     nxt = changes.agg(F.coalesce(F.max(cursor_col), b).alias("next_bookmark")).scalar()
     return changes, nxt
@@ -108,7 +110,7 @@ def scd2_snapshot(history: DataFrame | None, current: DataFrame, key, check_cols
     current rows does all of it.
     """
     keys = _as_list(key)
-    at = F.lit(as_of).cast("timestamp_ntz") if not isinstance(as_of, Column) else as_of
+    at = instant(as_of)
     data_cols = [c for c in current.columns]
     all_cols = data_cols + [valid_from, valid_to]
     if history is None:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.timekeys import cycle_date
+from ledgerflow.functions.timekeys import cycle_date, instant
 from ledgerflow.schemas import TOTAL, V4_INVOICE_KEY
 
 DEFAULT_START_CYCLE = "01-02-2023"
@@ -84,7 +84,7 @@ def deleted_key_tombstones(destination: DataFrame, valid: DataFrame, cycles: Dat
     Keys compare column by column exactly; a NULL part never matches, and
     keys of rejected rows count as gone.  Cycles not scanned are never touched.
     """
-    at = F.lit(as_of).cast("timestamp_ntz") if not isinstance(as_of, Column) else as_of
+    at = instant(as_of)
     d = (destination.select(*keys)
          .join(cycles.select("billing_cycle"), "billing_cycle", "left_semi")
          .distinct())

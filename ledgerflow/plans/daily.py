@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.timekeys import instant
 from ledgerflow.operators import accounting as acc
 from ledgerflow.operators import v4invoices as v4
 from ledgerflow.operators.changes import upsert_with_deletes
@@ -79,7 +80,7 @@ def replicate_table(spark: SparkSession, source: DataFrame, store: TableStore, n
     """
     marks = Bookmarks(store)
     bookmark = marks.get(name) or default_bookmark
-    changes = source if bookmark is None else source.where(F.col(cursor) >= F.lit(bookmark).cast("timestamp_ntz"))
+    changes = source if bookmark is None else source.where(F.col(cursor) >= instant(bookmark))
     changes = changes.where(F.col(cursor).isNotNull())
     prior = store.read(name)
     target = prior if prior is not None else source.limit(0)
@@ -112,10 +113,10 @@ def refresh_balances(source: DataFrame, store: TableStore, run_instant: str, nam
     from ledgerflow.functions.timekeys import lookback_cursor
 
     spark = source.sparkSession
-    cursor = spark.range(1).select(lookback_cursor(F.lit(run_instant).cast("timestamp_ntz"), lookback_hours)).first()[0]
+    cursor = spark.range(1).select(lookback_cursor(instant(run_instant), lookback_hours)).first()[0]
     marks = Bookmarks(store)
     marks.set(name, cursor)
-    changes = source.where(F.col("_updated") >= F.lit(cursor)).withColumn("deleted_at",
+    changes = source.where(F.col("_updated") >= instant(cursor)).withColumn("deleted_at",
                                                                           F.lit(None).cast("timestamp_ntz"))
     prior = store.read(name)
     target = prior if prior is not None else source.limit(0)

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerflow.functions.timekeys import instant
+
 
 class _FS:
     def __init__(self, spark: SparkSession, path: str):
@@ -202,6 +204,6 @@ class Bookmarks:
         if cur.where(sel).limit(1).count() == 0:
             return
         moved = cur.withColumn("replication_key_value",
-                               F.when(sel, F.lit(cursor).cast("timestamp_ntz"))
+                               F.when(sel, instant(cursor))
                                .otherwise(F.col("replication_key_value")))
         self.table.write(moved.coalesce(1))
