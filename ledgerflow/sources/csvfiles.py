@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
+# What the parser hands back for a quoted empty field, so it can be told from
+# an unquoted empty field (NULL) and restored to an empty string.
+_EMPTY = "\u0000empty\u0000"
+
 # Schemas of the due-date seeds and the ignore list.
 POSTPAID_DUE_SEED = T.StructType([T.StructField("billing_cycle", T.StringType()),
                                   T.StructField("invoice_due", T.TimestampNTZType())])
@@ -41,10 +46,13 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     leave no carriage return behind.  Malformed values fail the read.
     """
     opts = _options()
-    opts.pop("emptyValue")
-    return (spark.read.schema(schema).options(**opts)
-            .option("multiLine", "true").option("mode", "FAILFAST").option("enforceSchema", "true")
-            .csv(path))
+    opts["emptyValue"] = _EMPTY
+    raw = (spark.read.schema(schema).options(**opts)
+           .option("multiLine", "true").option("mode", "FAILFAST").option("enforceSchema", "true")
+           .csv(path))
+    cols = [F.when(F.col(f.name) == _EMPTY, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields]
+    return raw.select(*cols)
 
 
 def write_csv(df: DataFrame, path: str, files: int | None = None) -> None:
