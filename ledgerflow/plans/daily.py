@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.timekeys import instant
 from ledgerflow.operators import accounting as acc
+from ledgerflow.operators import sales
 from ledgerflow.operators import v4invoices as v4
 from ledgerflow.operators.changes import upsert_with_deletes
 from ledgerflow.plans.models import DEFAULT_AS_OF, BillingModels
@@ -52,6 +53,7 @@ def run_daily(spark: SparkSession, tables: SourceTables, store: TableStore, as_o
                       v4_destination=store.read("v4_invoices"),
                       first_cycle_existing=store.read("dim_first_cycle"))
     store.write("v4_invoice_rejects", v4.rejected_rows(m.v4_split))
+    store.write("customer_quarantine", sales.quarantine_customers(tables["crm_customers"])[1])
     for prop, table in DAILY_TABLES:
         m.materialize(prop, table)
     store.write("dim_accounts", acc.dim_accounts(tables["accounts"]))

@@ -110,6 +110,15 @@ def export_movements(detail: DataFrame, month: str) -> DataFrame:
 
 # -- restatement ----------------------------------------------------------------------------
 
+def restate_stored_statement(spark: SparkSession, tables: SourceTables, store: TableStore,
+                             tz: str = LOCAL_TZ) -> DataFrame:
+    """Restate the stored statement's months touched by late ledger rows and write the merged version."""
+    existing = store.read("report_customer_balances")
+    if existing is None:
+        raise ValueError("no stored statement to restate")
+    return store.write("report_customer_balances", restate_late_months(tables, existing, tz))
+
+
 def restate_late_months(tables: SourceTables, existing: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     """Recompute the statement months that late ledger rows landed in after closing, and merge them."""
     adjustments = tables["balance_adjustments"]
