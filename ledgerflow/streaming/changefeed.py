@@ -31,7 +31,7 @@ def stream_upsert(spark: SparkSession, source_path: str, schema: T.StructType, s
     reader = spark.readStream.schema(schema).format(fmt)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    stream = reader.load(source_path)
+    stream = reader.load(source_path).select(*schema.fieldNames())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"

@@ -43,7 +43,7 @@ def _ledger_stream(spark: SparkSession, ledger_path: str, files_per_batch: int |
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    return reader.parquet(ledger_path)
+    return reader.parquet(ledger_path).select(*schema.fieldNames())
 
 
 def stream_monthly_customer_usages(spark: SparkSession, ledger_path: str, invoices: DataFrame,
