@@ -72,7 +72,8 @@ def daily_transform_run(spark: SparkSession, source_dir: str, warehouse: str | N
 # -- replication ----------------------------------------------------------------------------
 
 def replicate_table(spark: SparkSession, source: DataFrame, store: TableStore, name: str, key: str = "id",
-                    cursor: str = "_updated", default_bookmark: str | None = None) -> DataFrame:
+                    cursor: str = "_updated", default_bookmark: str | None = None,
+                    applied: dict[str, DataFrame] | None = None) -> DataFrame:
     """One incremental load: upsert source rows changed since the bookmark, then advance it.
 
     The change set is the source rows with ``cursor`` at or after the
@@ -91,9 +92,28 @@ def replicate_table(spark: SparkSession, source: DataFrame, store: TableStore, n
     store.write(name, new)
     nxt = changes.agg(F.max(cursor)).first()[0]
     marks.set(name, nxt if nxt is not None else bookmark)
+    if applied is not None:
+        applied[name] = changes
     return store.read(name)
 
 
+def replay_from_cursor(spark: SparkSession, tables: SourceTables, store: TableStore, cursor,
+                       streams: list[str] | None = None) -> dict[str, DataFrame]:
+    """Backfill: move incremental bookmarks (all, or ``streams``) to ``cursor`` and re-run their loads.
+
+    Streams recorded as full-table loads, and an empty state, are left alone.
+    Returns the change set each replayed load applied.
+    """
+    marks = Bookmarks(store)
+    marks.replay_from(cursor, streams)
+    state = marks.frame().where(F.col("replication_method") == "INCREMENTAL")
+    names = [r.stream for r in state.select("stream").collect() if streams is None or r.stream in streams]
+    applied: dict[str, DataFrame] = {}
+    for name in names:
+        replicate_table(spark, tables[name], store, name, applied=applied)
+    return applied
+
+
 def replicate_v4_invoices(spark: SparkSession, tables: SourceTables, store: TableStore, as_of: str,
                           start: str = v4.DEFAULT_START_CYCLE) -> DataFrame:
     """Extract v4 invoice amounts and apply them, with deletions, to the stored v4_invoices."""
