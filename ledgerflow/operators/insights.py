@@ -88,7 +88,8 @@ def shared_identity_groups(accounts: DataFrame, checkpoint: bool = True, max_rou
 
     Label propagation on the account-identity bipartite graph: each identity
     takes the smallest label of its accounts, each account the smallest label
-    of its identities, until nothing changes.  Both steps are grouped
+    of its identities and then the label of the account that label names
+    (pointer jumping, so long chains shrink by halves), until nothing changes.  Both steps are grouped
     minimums, so no pairs are ever emitted within a shared identity.  Each
     round is checkpointed to the shared checkpoint folder to cut lineage.
     The loop runs to convergence; ``max_rounds`` only turns a runaway into an
@@ -102,7 +103,10 @@ def shared_identity_groups(accounts: DataFrame, checkpoint: bool = True, max_rou
     while True:
         rounds += 1
         ident = links.join(labels, "account_id").groupBy("identity").agg(F.min("label").alias("ilabel"))
-        new = (links.join(ident, "identity").groupBy("account_id").agg(F.min("ilabel").alias("label")))
+        hop = links.join(ident, "identity").groupBy("account_id").agg(F.min("ilabel").alias("label"))
+        # pointer jumping: also take the label of the account one's label names
+        jump = hop.join(hop.select(F.col("account_id").alias("label"), F.col("label").alias("_l2")), "label")
+        new = jump.select("account_id", F.least("label", "_l2").alias("label"))
         if checkpoint:
             new = new.checkpoint()
         changed = (new.alias("n").join(labels.alias("o"), "account_id")

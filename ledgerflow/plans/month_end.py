@@ -34,14 +34,21 @@ def close_instant(spark: SparkSession, month: str, tz: str = LOCAL_TZ):
 
 
 def close_month(spark: SparkSession, tables: SourceTables, store: TableStore, month: str = DEFAULT_CLOSE_MONTH,
-                tol: float = 0.1, tz: str = LOCAL_TZ) -> DataFrame:
-    """Close ``month``: snapshot balances, extend the statement, reconcile; return the month's statement."""
+                tol: float = 0.1, tz: str = LOCAL_TZ, use_stored_balances: bool = False) -> DataFrame:
+    """Close ``month``: snapshot balances, extend the statement, reconcile; return the month's statement.
+
+    Live balances are the ledger's signed sums before the close instant.  With
+    ``use_stored_balances`` the close reads the ``balances`` table that the
+    daily refresh keeps at most a day old, instead of summing the whole ledger.
+    """
     as_of = close_instant(spark, month, tz)
     history = store.read("monthly_snapshot_balances")
     if history is None:
         history = tables["monthly_snapshot_balances"]
     adjustments = tables["balance_adjustments"]
-    balances = acc.live_balances(adjustments, as_of)
+    balances = store.read("balances") if use_stored_balances else None
+    if balances is None:
+        balances = acc.live_balances(adjustments, as_of)
     history = store.write("monthly_snapshot_balances", acc.monthly_balance_snapshot(balances, history, as_of, tz))
     ledger = acc.fact_balance_adjustments(adjustments, tz)
     statement = acc.report_customer_balances_incremental(ledger, history, tables["accounts"],

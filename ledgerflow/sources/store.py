@@ -111,7 +111,10 @@ class VersionedTable:
         if info is None:
             return None
         schema = T.StructType.fromJson(json.loads(info["schema"]))
-        frames = [self.spark.read.schema(schema).parquet(f"{self.root}/data/{part}") for part in info["parts"]]
+        paths = [f"{self.root}/data/{part}" for part in info["parts"]]
+        if not info.get("partition_by"):
+            return self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
+        frames = [self.spark.read.schema(schema).parquet(p) for p in paths]
         df = frames[0]
         for f in frames[1:]:
             df = df.unionByName(f)
@@ -134,7 +137,9 @@ class VersionedTable:
             parts = prev["parts"] + [part]
             schema = T.StructType.fromJson(json.loads(prev["schema"]))
         version = (self.versions() or [0])[-1] + 1
-        info = {"version": version, "parts": parts, "schema": schema.json(), "tag": tag, "mode": mode}
+        partitioned = bool(partition_by) or bool(prev and mode == "append" and prev.get("partition_by"))
+        info = {"version": version, "parts": parts, "schema": schema.json(), "tag": tag, "mode": mode,
+                "partition_by": list(partition_by or (prev or {}).get("partition_by") or []) if partitioned else []}
         if not self._fs.create_exclusive(json.dumps(info), "_commits", f"{version:09d}.json"):
             raise RuntimeError(f"concurrent commit to {self.root} version {version}")
         return version

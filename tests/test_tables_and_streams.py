@@ -267,3 +267,22 @@ def test_forecast_matches_least_squares(spark):
     slope, icpt = np.polyfit(x, y, 1)
     assert r.forecast_month == "2024-06" and r.cycles_used == 4
     assert abs(float(r.forecast_total) - (icpt + slope * (x.max() + 1))) < 0.01
+
+
+def test_identity_groups_on_a_long_chain(spark):
+    # accounts 0..39 form one chain: neighbours share an email or a tenant in turn; 100..104 stand alone
+    accts = [(i, f"t{i // 2}" if i % 2 else f"t{(i + 1) // 2}x", f"e{i // 2}@x" if i % 2 == 0 else f"e{(i + 1) // 2}@x")
+             for i in range(40)] + [(100 + j, f"solo{j}", f"solo{j}@x") for j in range(5)]
+    df = spark.createDataFrame([(i, t, e, None, None, None) for i, t, e in accts], schemas.ACCOUNTS)
+    by_key = {}
+    for i, t, e in accts:
+        by_key.setdefault(("t", t), []).append(i)
+        by_key.setdefault(("e", e), []).append(i)
+    pairs = [(ids[0], j) for ids in by_key.values() for j in ids[1:]]
+    _, find = union_find_groups(pairs + [(i, i) for i, _, _ in accts])
+    comps = {}
+    for i, _, _ in accts:
+        comps.setdefault(find(i), []).append(i)
+    want = {i: (min(c), len(c)) for c in comps.values() if len(c) > 1 for i in c}
+    got = {r.account_id: (r.group_id, r.group_size) for r in insights.shared_identity_groups(df).collect()}
+    assert got == want and len(want) >= 2
