@@ -49,18 +49,19 @@ def to_utc(ts: Column | str, tz: str = LOCAL_TZ) -> Column:
 
 
 def date_id(local_ts: Column | str) -> Column:
-    """``yyyy-MM-dd`` of a wall time."""
-    return F.date_format(F.to_date(_col(local_ts)), "yyyy-MM-dd")
+    """``yyyy-MM-dd`` of a wall time (a date cast to text is ISO, with no formatter per row)."""
+    return F.to_date(_col(local_ts)).cast("string")
 
 
 def month_key(local_ts: Column | str) -> Column:
     """``yyyy-MM`` of a wall time or date."""
-    return F.date_format(F.to_date(_col(local_ts)), "yyyy-MM")
+    return F.substring(date_id(local_ts), 1, 7)
 
 
 def cycle_of(local_ts: Column | str) -> Column:
     """Billing cycle ``01-MM-yyyy`` of the month holding a wall time or date."""
-    return F.concat(F.lit("01-"), F.date_format(F.to_date(_col(local_ts)), "MM-yyyy"))
+    d = date_id(local_ts)
+    return F.concat(F.lit("01-"), F.substring(d, 6, 2), F.lit("-"), F.substring(d, 1, 4))
 
 
 def _parse_or_fail(text: Column, parsed: Column, what: str) -> Column:
