@@ -27,8 +27,13 @@ def _publish(table: VersionedTable, keys: list[str]):
         tag = f"batch-{batch_id}"
         if table.has_tag(tag):
             return
-        merged = incremental_merge(table.read(), batch, keys)
-        table.write(merged, tag=tag)
+        # the updated groups feed both sides of the merge; keep them so the
+        # stateful aggregate runs once per batch
+        updated = batch.persist()
+        try:
+            table.write(incremental_merge(table.read(), updated, keys), tag=tag)
+        finally:
+            updated.unpersist()
     return apply
 
 
