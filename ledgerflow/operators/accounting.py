@@ -3,7 +3,9 @@
 Money stays ``decimal`` end to end; sums are ``decimal(38,2)``.  Accounting
 keeps only accounts whose ``is_test`` IS FALSE (NULL dropped).  Statements
 aggregate the ledger per (account, month) before any join, so the join
-inputs are bounded by accounts x months rather than ledger rows.
+inputs are bounded by accounts x months rather than ledger rows.  The
+per-row top-up and charge reports join ledger rows to accounts with a salted
+join, since one reseller account holds a large share of the ledger.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.lookups import WALLET_NAMES, lookup
 from ledgerflow.functions.timekeys import LOCAL_TZ, date_id, instant, month_key, shift_month, to_local
+from ledgerflow.operators.joins import salted_join
 from ledgerflow.schemas import TOTAL
 
 OPEN_OR_PAID = ("open", "paid")
@@ -68,7 +71,8 @@ def report_increase_balance_adjustments(ledger: DataFrame, payments: DataFrame,
     inc = ledger.where(F.col("type") == "increase")
     acc = _non_test(accounts).select(F.col("id").alias("_acc"), "email")
     pay = payments.select(F.col("id").alias("_pay"), "method", "notes")
-    j = inc.join(acc, inc["account_id"] == acc["_acc"]).join(pay, inc["payment_id"] == pay["_pay"], "left")
+    j = salted_join(inc, acc, "account_id", "_acc", "id")
+    j = j.join(pay, j["payment_id"] == pay["_pay"], "left")
     out = j.select(
         "email", "month", "created_at", "method", F.col("amount").alias("total_amount"),
         _split(F.col("amount"), True).cast("double").alias("primary_amount"),
@@ -86,7 +90,8 @@ def report_decrease_balance_adjustments(ledger: DataFrame, invoices_dim: DataFra
     dec = ledger.where(F.col("type") == "decrease")
     acc = _non_test(accounts).select(F.col("id").alias("_acc"), "email")
     inv = invoices_dim.select(F.col("id").alias("_inv"), "service_type", "billing_cycle")
-    j = dec.join(acc, dec["account_id"] == acc["_acc"]).join(inv, dec["invoice_id"] == inv["_inv"], "left")
+    j = salted_join(dec, acc, "account_id", "_acc", "id")
+    j = j.join(inv, j["invoice_id"] == inv["_inv"], "left")
     out = j.select(
         F.col("id").alias("balance_adjustment_id"), "email", "month", "created_at", "service_type",
         "billing_cycle", F.col("amount").alias("total_amount"),

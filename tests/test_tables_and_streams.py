@@ -286,3 +286,17 @@ def test_identity_groups_on_a_long_chain(spark):
     want = {i: (min(c), len(c)) for c in comps.values() if len(c) > 1 for i in c}
     got = {r.account_id: (r.group_id, r.group_size) for r in insights.shared_identity_groups(df).collect()}
     assert got == want and len(want) >= 2
+
+
+def test_salted_join_equals_plain_join(spark):
+    from ledgerflow.operators.joins import hot_keys, salted_join
+
+    # made-up fact: key 1 holds most rows, key 3 has no dimension row, some keys are NULL
+    fact = spark.createDataFrame([(i, 1 if i % 10 else (i % 7 if i % 3 else None)) for i in range(2000)],
+                                 "id bigint, k bigint")
+    dim = spark.createDataFrame([(k, f"v{k}") for k in (0, 1, 2, 4, 5, 6)], "dk bigint, v string")
+    assert [r[0] for r in hot_keys(fact, "k", 0.05).collect()] == [1]
+    for how in ("inner", "left"):
+        got = salted_join(fact, dim, "k", "dk", "id", how, hot_share=0.05, salts=8)
+        want = fact.join(dim, fact["k"] == dim["dk"], how)
+        assert rows_of(got.select("id", "k", "dk", "v")) == rows_of(want.select("id", "k", "dk", "v"))
