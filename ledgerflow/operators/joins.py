@@ -19,12 +19,12 @@ def hot_keys(fact: DataFrame, key: str, hot_share: float) -> DataFrame:
 
 def salted_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, spread_by: str,
                 how: str = "inner", hot_share: float = 0.001, salts: int = 64) -> DataFrame:
-    """Join ``fact`` to ``dim`` (unique on ``dim_key``), spreading each hot key over ``salts`` tasks.
+    """Join ``fact`` to ``dim``, spreading each hot key's fact rows over ``salts`` tasks.
 
     Fact rows of a hot key get a salt from a hash of ``spread_by`` (a stable
-    row id, so a retried task salts the same way); the dimension row of each
-    hot key is repeated once per salt, which adds at most
-    ``salts / hot_share`` rows.  All other rows join with salt 0, so the
+    row id, so a retried task salts the same way); the dimension rows of each
+    hot key are repeated once per salt, which for a dimension unique on
+    ``dim_key`` adds at most ``salts / hot_share`` rows.  All other rows join with salt 0, so the
     shuffle on (key, salt) sends no key's rows to a single task.  The
     hot-key list is broadcast; its size is bounded by ``1 / hot_share``.
     Column names of the two sides must not clash.  A streaming fact is

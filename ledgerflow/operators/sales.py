@@ -16,6 +16,7 @@ from ledgerflow.functions.keys import surrogate_key
 from ledgerflow.functions.lookups import SERVICE_NAMES, V4_USAGE_SERVICES, lookup
 from ledgerflow.functions.timekeys import LOCAL_TZ, cycle_of, to_local
 from ledgerflow.operators.changes import scd2_snapshot
+from ledgerflow.operators.joins import salted_join
 from ledgerflow.schemas import TOTAL, V4_INVOICE_KEY
 
 OPEN_OR_PAID = ("open", "paid")
@@ -199,10 +200,13 @@ def whitelist_dates(whitelist: DataFrame) -> DataFrame:
 
 def fact_payment_requests(requests: DataFrame, sale_accounts: DataFrame, whitelist: DataFrame,
                           tz: str = LOCAL_TZ) -> DataFrame:
-    """Requests matched to accounts by tenant, with local due date, minus whitelist-suppressed ones."""
+    """Requests matched to accounts by tenant, with local due date, minus whitelist-suppressed ones.
+
+    A reseller's tenant holds a large share of requests, so the tenant join is salted.
+    """
     acc = sale_accounts.select(F.col("id").alias("account_id"), F.col("tenant_id").alias("_tenant"),
                                F.col("email").alias("_email"))
-    r = requests.join(acc, requests["tenant_id"] == acc["_tenant"])
+    r = salted_join(requests, acc, "tenant_id", "_tenant", "id")
     wl = whitelist_dates(whitelist)
     j = r.join(wl, r["_email"] == wl["email"], "left")
     due = to_local(F.col("due_date"), tz)
