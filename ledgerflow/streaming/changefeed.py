@@ -1,10 +1,12 @@
 """Applying a stream of keyed change records with tombstones to a table, exactly once.
 
-The stream is read from landed files with ``readStream``; each micro-batch is
-merged with ``foreachBatch`` into the stored state, which keeps the winning
-change per key *including tombstones and their order value*, so a late
-update older than a deletion stays without effect.  Each batch writes a new
-state version tagged with its batch id; a batch replayed after a failure
+The stream is read from landed files with ``readStream``.  Each micro-batch
+reduces its records to the winning change per key *including tombstones and
+their order value* and appends that as a new part of the state table, so a
+batch costs in proportion to its own size.  Readers resolve the winning
+change per key across parts, so a late update older than a deletion stays
+without effect; every ``compact_every`` parts the state is compacted into one.
+Each append is tagged with its batch id: a batch replayed after a failure
 finds its tag and writes nothing, and the checkpoint resumes the stream after
 the last committed batch.
 """
@@ -15,13 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.operators.changes import latest_changes, merge_latest
+from ledgerflow.operators.changes import latest_changes
 from ledgerflow.sources.store import VersionedTable
 
 
 def stream_upsert(spark: SparkSession, source_path: str, schema: T.StructType, state: VersionedTable,
                   checkpoint: str, keys: list[str], order_col: str = "_updated", deleted_col: str = "deleted_at",
-                  files_per_batch: int | None = None, fmt: str = "parquet") -> None:
+                  files_per_batch: int | None = None, fmt: str = "parquet", compact_every: int = 16) -> None:
     """Consume every change record available under ``source_path`` into ``state``, then stop.
 
     Records with a NULL key or NULL order value are ignored.  Run it again
@@ -40,21 +42,29 @@ def stream_upsert(spark: SparkSession, source_path: str, schema: T.StructType, s
         valid = batch.where(F.col(order_col).isNotNull())
         for k in keys:
             valid = valid.where(F.col(k).isNotNull())
-        prior = state.read()
-        if prior is None:
-            merged = latest_changes(valid, keys, order_col, deleted_col)
-        else:
-            merged = merge_latest(prior, valid, keys, order_col, deleted_col)
-        state.write(merged, tag=tag)
+        state.write(latest_changes(valid, keys, order_col, deleted_col), mode="append", tag=tag)
+        if len(state.commit_info()["parts"]) >= compact_every:
+            state.write(current_state(state, keys, order_col, deleted_col), tag=f"{tag}-compacted")
 
     q = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
 
 
-def live_rows(state: VersionedTable, deleted_col: str = "deleted_at") -> DataFrame | None:
-    """The table the change feed describes: state rows that are not tombstones."""
+def current_state(state: VersionedTable, keys: list[str], order_col: str = "_updated",
+                  deleted_col: str = "deleted_at") -> DataFrame | None:
+    """The winning change per key across the state's parts, tombstones included."""
+    info = state.commit_info()
+    if info is None:
+        return None
     df = state.read()
+    return df if len(info["parts"]) == 1 else latest_changes(df, keys, order_col, deleted_col)
+
+
+def live_rows(state: VersionedTable, keys: list[str], order_col: str = "_updated",
+              deleted_col: str = "deleted_at") -> DataFrame | None:
+    """The table the change feed describes: winning changes that are not tombstones."""
+    df = current_state(state, keys, order_col, deleted_col)
     if df is None:
         return None
     return df.where(F.col(deleted_col).isNull()).drop(deleted_col)

@@ -4,8 +4,11 @@ Both jobs use Structured Streaming's stateful aggregation without a
 watermark, so a row landing months after its month still updates that
 month's group; Spark keeps the group state in the checkpoint, which makes a
 restart neither lose nor repeat rows.  In update mode each micro-batch emits
-the groups it changed, and ``foreachBatch`` merges them into the published
-table as a new version tagged with the batch id (a replayed batch is skipped).
+the groups it changed with their new totals, and ``foreachBatch`` appends
+them, stamped with the batch id, as a new part of the published table, so a
+batch costs in proportion to the groups it changed.  Readers take each
+group's row from its latest batch; every ``compact_every`` parts the table is
+compacted into one.  A replayed batch finds its tag and is skipped.
 """
 
 from __future__ import annotations
@@ -17,28 +20,41 @@ from pyspark.sql import types as T
 from ledgerflow.functions.lookups import WALLET_NAMES
 from ledgerflow.functions.timekeys import LOCAL_TZ, month_key, to_local
 from ledgerflow.operators import accounting as acc
-from ledgerflow.operators.changes import incremental_merge
 from ledgerflow.schemas import BALANCE_ADJUSTMENTS, TOTAL
 from ledgerflow.sources.store import VersionedTable
 
 
-def _publish(table: VersionedTable, keys: list[str]):
+USAGE_KEYS = ["billing_cycle", "email"]
+MOVEMENT_KEYS = ["account_id", "month"]
+
+
+def _publish(table: VersionedTable, keys: list[str], compact_every: int):
     def apply(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
         if table.has_tag(tag):
             return
-        # the updated groups feed both sides of the merge; keep them so the
-        # stateful aggregate runs once per batch
-        updated = batch.persist()
-        try:
-            table.write(incremental_merge(table.read(), updated, keys), tag=tag)
-        finally:
-            updated.unpersist()
+        table.write(batch.withColumn("_batch", F.lit(batch_id).cast("long")), mode="append", tag=tag)
+        if len(table.commit_info()["parts"]) >= compact_every:
+            table.write(_latest(table.read(), keys), tag=f"{tag}-compacted")
     return apply
 
 
-def _run(agg: DataFrame, table: VersionedTable, keys: list[str], checkpoint: str) -> None:
-    q = (agg.writeStream.outputMode("update").foreachBatch(_publish(table, keys))
+def _latest(parts: DataFrame, keys: list[str]) -> DataFrame:
+    others = [c for c in parts.columns if c not in keys and c != "_batch"]
+    best = parts.groupBy(*keys).agg(F.max(F.struct("_batch", *others)).alias("_r"))
+    return best.select(*keys, "_r._batch", *[F.col(f"_r.{c}").alias(c) for c in others]).select(*parts.columns)
+
+
+def read_published(table: VersionedTable, keys: list[str]) -> DataFrame | None:
+    """The current aggregate table: each group's row from the latest batch that changed it."""
+    df = table.read()
+    if df is None:
+        return None
+    return _latest(df, keys).drop("_batch")
+
+
+def _run(agg: DataFrame, table: VersionedTable, keys: list[str], checkpoint: str, compact_every: int = 16) -> None:
+    q = (agg.writeStream.outputMode("update").foreachBatch(_publish(table, keys, compact_every))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
@@ -67,7 +83,7 @@ def stream_monthly_customer_usages(spark: SparkSession, ledger_path: str, invoic
         F.sum("primary_amount").alias("primary_amount"))
         .select("billing_cycle", "email", *[F.col(c).cast(TOTAL).alias(c)
                                             for c in ("total", "promotion_amount", "primary_amount")]))
-    _run(agg, table, ["billing_cycle", "email"], checkpoint)
+    _run(agg, table, USAGE_KEYS, checkpoint)
 
 
 def _wallet_is_primary(names: dict[int, str] = WALLET_NAMES) -> Column:
@@ -95,7 +111,7 @@ def stream_wallet_movements(spark: SparkSession, ledger_path: str, table: Versio
                      *[F.coalesce(F.col(c), F.lit(0)).cast(TOTAL).alias(n) for c, n in
                        (("pi", "primary_increased"), ("qi", "promotion_increased"),
                         ("pd", "primary_decreased"), ("qd", "promotion_decreased"))])
-    _run(out, table, ["account_id", "month"], checkpoint)
+    _run(out, table, MOVEMENT_KEYS, checkpoint)
 
 
 def wallet_movements(adjustments: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:

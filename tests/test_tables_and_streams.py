@@ -174,11 +174,12 @@ def test_change_feed_equals_one_batch_upsert_after_restarts(spark, scratch):
     state = VersionedTable(spark, f"{scratch}/state")
     first, second = df.where(F.col("id") % 2 == 0), df.where((F.col("id") % 2 == 1) | F.col("id").isNull())
     _land(first, f"{scratch}/in", 3)
-    changefeed.stream_upsert(spark, f"{scratch}/in", CHANGE_SCHEMA, state, f"{scratch}/cp", ["id"], files_per_batch=1)
+    changefeed.stream_upsert(spark, f"{scratch}/in", CHANGE_SCHEMA, state, f"{scratch}/cp", ["id"], files_per_batch=1,
+                             compact_every=2)
     _land(second, f"{scratch}/in", 3)
     changefeed.stream_upsert(spark, f"{scratch}/in", CHANGE_SCHEMA, state, f"{scratch}/cp", ["id"], files_per_batch=2)
     changefeed.stream_upsert(spark, f"{scratch}/in", CHANGE_SCHEMA, state, f"{scratch}/cp", ["id"], files_per_batch=2)
-    live = changefeed.live_rows(state)
+    live = changefeed.live_rows(state, ["id"])
     empty = spark.createDataFrame([], schemas.INVOICES)
     valid = df.where(F.col("_updated").isNotNull())
     batch = changes.upsert_with_deletes(empty, valid, "id", "_updated")
@@ -195,7 +196,7 @@ def test_wallet_movement_stream_equals_batch(spark, scratch):
     ledger.stream_wallet_movements(spark, f"{scratch}/l", table, f"{scratch}/cp", files_per_batch=1)
     df.where(F.col("id") >= 30).coalesce(2).write.parquet(f"{scratch}/l", mode="append")
     ledger.stream_wallet_movements(spark, f"{scratch}/l", table, f"{scratch}/cp", files_per_batch=1)
-    assert rows_of(table.read()) == rows_of(ledger.wallet_movements(df))
+    assert rows_of(ledger.read_published(table, ledger.MOVEMENT_KEYS)) == rows_of(ledger.wallet_movements(df))
 
 
 def union_find_groups(pairs):
