@@ -126,6 +126,11 @@ class VersionedTable:
         if mode not in ("overwrite", "append"):
             raise ValueError(f"unknown mode {mode!r}")
         part = uuid.uuid4().hex
+        if partition_by:
+            # gather each partition value's rows into few tasks (adaptive execution
+            # splits large values into advisory-sized pieces), so the file count
+            # follows the data size rather than tasks x partition values
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("error")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
