@@ -137,15 +137,19 @@ def v4_bill_invoice_coverage(bills: DataFrame, v4_invoices: DataFrame) -> DataFr
         F.when(F.col("_i").isNotNull(), F.col("invoice_total")).cast(TOTAL).alias("invoice_total"))
 
 
-def revenue_forecast(growth: DataFrame, history: int = 6) -> DataFrame:
-    """Next-cycle total per (account, service): a least-squares line over the last ``history`` cycles.
+def revenue_forecast(growth: DataFrame, history: int = 6, method: str = "mean") -> DataFrame:
+    """Next-cycle total per (account, service) from the last ``history`` observed cycles.
 
     Input is ``fact_growth`` (one row per observed cycle with its calendar
-    month).  Cycles are numbered by calendar month, so gaps count; the line
-    is fitted with grouped sums (closed form, no Python), projected one month
-    after the last observed cycle and floored at 0.  A series with one
-    observation forecasts its last total.
+    month).  ``method="mean"`` forecasts the mean of those cycles, which on
+    held-out cycles of the billing data beats repeating the last total;
+    ``method="trend"`` projects a least-squares line (cycles numbered by
+    calendar month, so gaps count) one month past the last cycle, floored at
+    0.  Both come from grouped sums, so nothing leaves the JVM.  A series
+    with one observation forecasts its last total.
     """
+    if method not in ("mean", "trend"):
+        raise ValueError(f"unknown forecast method {method!r}")
     g = growth.where(F.col("total_in_cycle").isNotNull()).select(
         "account_id", "service_type", "billing_month", F.col("total_in_cycle").cast("double").alias("y"),
         (F.year(F.to_date("billing_month", "yyyy-MM")) * 12 + F.month(F.to_date("billing_month", "yyyy-MM")))
@@ -161,7 +165,10 @@ def revenue_forecast(growth: DataFrame, history: int = 6) -> DataFrame:
     slope = F.when(den != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / den).otherwise(F.lit(0.0))
     intercept = (F.col("sy") - slope * F.col("sx")) / F.col("n")
     nxt = F.col("last_x") + 1
-    fitted = F.when(F.col("n") >= 2, intercept + slope * nxt).otherwise(F.col("last_total"))
+    if method == "trend":
+        fitted = F.when(F.col("n") >= 2, intercept + slope * nxt).otherwise(F.col("last_total"))
+    else:
+        fitted = F.col("sy") / F.col("n")
     next_month = F.date_format(F.add_months(F.to_date("last_month", "yyyy-MM"), 1), "yyyy-MM")
     return s.select(
         "account_id", "service_type", F.col("last_month"), F.col("last_total").cast(TOTAL).alias("last_total"),
@@ -169,6 +176,6 @@ def revenue_forecast(growth: DataFrame, history: int = 6) -> DataFrame:
         F.concat(F.lit("01-"), F.date_format(F.add_months(F.to_date("last_month", "yyyy-MM"), 1), "MM-yyyy"))
         .alias("forecast_cycle"),
         F.col("n").cast("int").alias("cycles_used"), slope.alias("trend_per_cycle"),
-        F.greatest(fitted, F.lit(0.0)).cast(TOTAL).alias("forecast_total"))
+        F.greatest(fitted, F.lit(0.0)).cast(TOTAL).alias("forecast_total"), F.lit(method).alias("method"))
 
 

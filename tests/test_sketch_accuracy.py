@@ -34,3 +34,22 @@ def test_charge_quantiles_within_one_percent_rank(spark, sf001):
             lo = s[max(0, int(np.floor((q - 0.01) * n)) - 1)]
             hi = s[min(n - 1, int(np.ceil((q + 0.01) * n)))]
             assert lo <= v <= hi, (t, q, v, lo, hi)
+
+
+def test_forecast_beats_repeating_the_last_total_on_held_out_cycles(spark, sf001):
+    from pyspark.sql.window import Window
+
+    from ledgerflow.operators import insights
+
+    g = sales.fact_growth(spark, sf001).where(F.col("total_in_cycle").isNotNull())
+    series = ["account_id", "service_type"]
+    ranked = (g.withColumn("_r", F.row_number().over(Window.partitionBy(*series).orderBy(F.col("billing_month").desc())))
+              .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*series))))
+    held = ranked.where((F.col("_r") == 1) & (F.col("_n") >= 3)).select(
+        *series, F.col("total_in_cycle").cast("double").alias("actual"))
+    train = ranked.where((F.col("_r") > 1) & (F.col("_n") >= 3)).drop("_r", "_n")
+    j = insights.revenue_forecast(train).join(held, series)
+    r = j.agg(F.avg(F.abs(F.col("forecast_total").cast("double") - F.col("actual"))).alias("model"),
+              F.avg(F.abs(F.col("last_total").cast("double") - F.col("actual"))).alias("naive"),
+              F.count(F.lit(1)).alias("n")).first()
+    assert r.n > 20 and r.model < r.naive

@@ -262,7 +262,8 @@ def test_forecast_matches_least_squares(spark):
     g = spark.createDataFrame([(1, "cdn", "01-" + m[5:] + "-" + m[:4], m, D(t)) for m, t in series],
                               "account_id bigint, service_type string, billing_cycle string, billing_month string, "
                               "total_in_cycle decimal(38,2)")
-    r = insights.revenue_forecast(g).first()
+    r = insights.revenue_forecast(g, method="trend").first()
+    assert float(insights.revenue_forecast(g).first().forecast_total) == pytest.approx(123.75)
     x = np.array([2024 * 12 + int(m[5:]) for m, _ in series], dtype=float)
     y = np.array([float(t) for _, t in series])
     slope, icpt = np.polyfit(x, y, 1)
