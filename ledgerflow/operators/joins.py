@@ -17,12 +17,12 @@ def hot_keys(fact: DataFrame, key: str, hot_share: float) -> DataFrame:
     return counts.where(F.col("_n") >= total * F.lit(float(hot_share))).select(F.col(key).alias("_hot_key"))
 
 
-def salted_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, spread_by: str,
+def salted_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, spread_by: str | list[str],
                 how: str = "inner", hot_share: float = 0.001, salts: int = 64) -> DataFrame:
     """Join ``fact`` to ``dim``, spreading each hot key's fact rows over ``salts`` tasks.
 
     Fact rows of a hot key get a salt from a hash of ``spread_by`` (a stable
-    row id, so a retried task salts the same way); the dimension rows of each
+    row id or several columns, so a retried task salts the same way); the dimension rows of each
     hot key are repeated once per salt, which for a dimension unique on
     ``dim_key`` adds at most ``salts / hot_share`` rows.  All other rows join with salt 0, so the
     shuffle on (key, salt) sends no key's rows to a single task.  The
@@ -35,7 +35,8 @@ def salted_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, sp
         return fact.join(dim, fact[fact_key] == dim[dim_key], how)
     hot = F.broadcast(hot_keys(fact, fact_key, hot_share).withColumn("_hot", F.lit(True)))
     f = fact.join(hot, fact[fact_key] == hot["_hot_key"], "left")
-    f = f.withColumn("_fsalt", F.when(F.col("_hot"), F.pmod(F.xxhash64(F.col(spread_by)), F.lit(salts)))
+    spread = [spread_by] if isinstance(spread_by, str) else list(spread_by)
+    f = f.withColumn("_fsalt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.lit(salts)))
                      .otherwise(F.lit(0).cast("long"))).drop("_hot_key", "_hot")
     d = dim.join(hot, dim[dim_key] == hot["_hot_key"], "left")
     d = d.withColumn("_dsalt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0).cast("long"),

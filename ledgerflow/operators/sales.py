@@ -191,6 +191,8 @@ def fact_growth(usages: DataFrame, calendar: DataFrame) -> DataFrame:
 
 REQUEST_AMOUNTS = ["balance", "primary_balance", "promotion_balance", "topup", "this_month_debt",
                    "other_month_debt"]
+# Columns whose hash spreads one hot account's payment requests over salts.
+REQUEST_SPREAD = ["billing_cycle", "month", "due_date", "balance", "topup", "this_month_debt"]
 
 
 def whitelist_dates(whitelist: DataFrame) -> DataFrame:
@@ -233,7 +235,7 @@ def report_revenue(usages: DataFrame, sale_accounts: DataFrame, customers: DataF
 def report_churn_customers(requests: DataFrame, sale_accounts: DataFrame, customers: DataFrame) -> DataFrame:
     """Requests of non-test accounts with debts, balances and sales owner."""
     acc = sale_accounts.where(_not_test()).select(F.col("id").alias("_acc"), "email", "payment_type")
-    j = requests.join(acc, requests["account_id"] == acc["_acc"])
+    j = salted_join(requests, acc, "account_id", "_acc", REQUEST_SPREAD)
     c = _customers_by_email(customers)
     j = j.join(c, j["email"] == c["_c_email"], "left")
     return j.select("email", "payment_type", F.lit("").alias("type"), "billing_cycle", "month", "due_date",
@@ -244,7 +246,7 @@ def report_churn_customers(requests: DataFrame, sale_accounts: DataFrame, custom
 def report_overdue_payment_request(requests: DataFrame, sale_accounts: DataFrame) -> DataFrame:
     """Requests of non-test accounts with debts and primary balance."""
     acc = sale_accounts.where(_not_test()).select(F.col("id").alias("_acc"), "email")
-    j = requests.join(acc, requests["account_id"] == acc["_acc"])
+    j = salted_join(requests, acc, "account_id", "_acc", REQUEST_SPREAD)
     return j.select("email", "billing_cycle", "month", "due_date", "balance", "topup", "this_month_debt",
                     "other_month_debt", "primary_balance")
 
