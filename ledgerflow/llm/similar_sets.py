@@ -146,7 +146,7 @@ def partnered_sets(documents: DataFrame) -> DataFrame:
     ``shingles`` is filled for one document per slice and set.
     """
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = int(size // PART_BYTES + 1)
+    parts = int(size // PART_BYTES + 2)
     slices = documents.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("slice")).groupBy("slice")
 
     def sample(sets: list[np.ndarray]) -> list[np.ndarray]:

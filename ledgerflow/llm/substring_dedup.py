@@ -146,7 +146,7 @@ def without_repeats(documents: DataFrame, finish=None, schema: str = SCHEMA) ->
     task.
     """
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = int(size // PART_BYTES + 1)
+    parts = int(size // PART_BYTES + 2)
     dealt = documents.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("slice"))
 
     def anchors(key: tuple, table: pa.Table) -> pa.Table:
