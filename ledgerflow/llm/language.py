@@ -83,7 +83,7 @@ def _learn(sample: pd.DataFrame) -> pd.DataFrame:
     counts = np.vstack([trigram_counts(p.column("text").to_pylist()) for p in parts])
     some = counts.sum(axis=1) > 0
     counts, langs = counts[some], sample["lang"].to_numpy()[some]
-    weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1
+    weights = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
     vectors = unit(counts * weights)
     rows = [(None, weights)]
     closest = np.zeros(len(counts))
