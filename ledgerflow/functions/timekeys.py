@@ -100,7 +100,7 @@ def lookback_cursor(ts: Column | str, hours: int = 31) -> Column:
     return midnight - F.expr(f"INTERVAL {int(hours)} HOURS")
 
 
-_OFFSET = r"(Z|[+-]\d{2}(:?\d{2})?)$"
+_OFFSET = r":\d{2}(\.\d+)?\s*(Z|[+-]\d{2}(:?\d{2})?)$"
 
 
 def parse_utc_instant(text: Column | str) -> Column:

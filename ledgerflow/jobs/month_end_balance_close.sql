@@ -47,6 +47,8 @@ ledger AS (
 ), snaps AS (
   SELECT account_id, month, primary_balance, promotion_balance
   FROM new_history WHERE valid_to IS NULL
+  QUALIFY row_number() OVER (PARTITION BY account_id, month
+    ORDER BY valid_from DESC, primary_balance DESC NULLS LAST, promotion_balance DESC NULLS LAST) = 1
 ),
 bounds AS (SELECT min(month) AS lo, max(month) AS hi FROM snaps),
 moves AS (

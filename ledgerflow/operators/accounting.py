@@ -208,8 +208,10 @@ def report_customer_balances(ledger: DataFrame, snapshots: DataFrame, accounts:
     snapshots to the month before it on, which is what an incremental run
     recomputes.
     """
-    snaps = snapshots.where(F.col("valid_to").isNull()).select(
-        "account_id", "month", "primary_balance", "promotion_balance")
+    # a month taken twice may have two open versions; the later one counts
+    snaps = (snapshots.where(F.col("valid_to").isNull()).groupBy("account_id", "month")
+             .agg(F.max(F.struct("valid_from", "primary_balance", "promotion_balance")).alias("s"))
+             .select("account_id", "month", "s.primary_balance", "s.promotion_balance"))
     moves = monthly_movements(ledger)
     if since_month is not None:
         since = F.lit(since_month) if isinstance(since_month, str) else since_month

@@ -39,14 +39,15 @@ def incremental_extract(source: DataFrame, bookmark, cursor_col: str = "_updated
 
 
 def latest_changes(changes: DataFrame, keys, order_col: str | None = None,
-                   deleted_col: str = "deleted_at") -> DataFrame:
+                   deleted_col: str = "deleted_at", null_keys: bool = False) -> DataFrame:
     """The winning change per key: greatest ``order_col`` (NULL lowest), a tombstone winning ties.
 
-    Changes whose key parts are all NULL are ignored.  Exact repeats count once.
+    Changes whose key parts are all NULL are ignored unless ``null_keys`` makes
+    NULL a key value like any other.  Exact repeats count once.
     """
     keys = _as_list(keys)
     others = [c for c in changes.columns if c not in keys and c != order_col and c != deleted_col]
-    valid = changes.where(reduce(lambda a, b: a | b, [F.col(k).isNotNull() for k in keys]))
+    valid = changes if null_keys else changes.where(reduce(lambda a, b: a | b, [F.col(k).isNotNull() for k in keys]))
     order = [F.col(order_col).alias("_o")] if order_col else []
     packed = F.struct(*order, F.col(deleted_col).isNotNull().alias("_tomb"), F.col(deleted_col).alias("_del"),
                       *[F.col(c) for c in others])
@@ -59,7 +60,7 @@ def latest_changes(changes: DataFrame, keys, order_col: str | None = None,
 
 
 def upsert_with_deletes(target: DataFrame, changes: DataFrame, keys, order_col: str | None = "_updated",
-                        deleted_col: str = "deleted_at") -> DataFrame:
+                        deleted_col: str = "deleted_at", null_keys: bool = False) -> DataFrame:
     """Apply a batch of keyed changes with tombstones to ``target``.
 
     Per key the latest change wins (see ``latest_changes``): a tombstone
@@ -69,7 +70,7 @@ def upsert_with_deletes(target: DataFrame, changes: DataFrame, keys, order_col:
     """
     keys = _as_list(keys)
     cols = target.columns
-    win = latest_changes(changes, keys, order_col, deleted_col)
+    win = latest_changes(changes, keys, order_col, deleted_col, null_keys)
     kept = target.join(win.select(*keys), _null_safe_on(target, win, keys), "left_anti")
     fresh = win.where(F.col(deleted_col).isNull()).select(*cols)
     return kept.select(*cols).unionByName(fresh)

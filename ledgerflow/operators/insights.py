@@ -137,45 +137,47 @@ def v4_bill_invoice_coverage(bills: DataFrame, v4_invoices: DataFrame) -> DataFr
         F.when(F.col("_i").isNotNull(), F.col("invoice_total")).cast(TOTAL).alias("invoice_total"))
 
 
-def revenue_forecast(growth: DataFrame, history: int = 6, method: str = "mean") -> DataFrame:
-    """Next-cycle total per (account, service) from the last ``history`` observed cycles.
+# Weight of a cycle in the forecast against the one a month later.
+FADE = 0.9
+
+
+def revenue_forecast(growth: DataFrame, method: str = "mean") -> DataFrame:
+    """Total per (account, service) to expect in the cycle after the latest one in the data.
 
     Input is ``fact_growth`` (one row per observed cycle with its calendar
-    month).  ``method="mean"`` forecasts the mean of those cycles, which on
-    held-out cycles of the billing data beats repeating the last total;
-    ``method="trend"`` projects a least-squares line (cycles numbered by
-    calendar month, so gaps count) one month past the last cycle, floored at
-    0.  Both come from grouped sums, so nothing leaves the JVM.  A series
+    month).  Every observed cycle counts.  ``method="mean"`` weighs them by
+    ``FADE`` for each month of age, which on held-out cycles of the billing
+    data beats repeating the last total; ``method="trend"`` continues a
+    least-squares line over calendar months, floored at 0.  A series that has
+    been silent for some months is expected back at its own level;
+    ``last_month`` shows since when.  All comes from grouped sums.  A series
     with one observation forecasts its last total.
     """
     if method not in ("mean", "trend"):
         raise ValueError(f"unknown forecast method {method!r}")
+    month = F.to_date("billing_month", "yyyy-MM")
     g = growth.where(F.col("total_in_cycle").isNotNull()).select(
         "account_id", "service_type", "billing_month", F.col("total_in_cycle").cast("double").alias("y"),
-        (F.year(F.to_date("billing_month", "yyyy-MM")) * 12 + F.month(F.to_date("billing_month", "yyyy-MM")))
-        .alias("x"))
-    w = Window.partitionBy("account_id", "service_type").orderBy(F.col("x").desc())
-    recent = g.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= history)
-    s = recent.groupBy("account_id", "service_type").agg(
+        (F.year(month) * 12 + F.month(month) - 2000 * 12).alias("x"))
+    # older cycles weigh less; the common factor of a series cancels out
+    weight = F.pow(F.lit(FADE), -F.col("x").cast("double"))
+    s = g.groupBy("account_id", "service_type").agg(
         F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
         F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("y")).alias("sxy"),
-        F.max("x").alias("last_x"), F.max_by("y", "x").alias("last_total"),
+        (F.sum(weight * F.col("y")) / F.sum(weight)).alias("level"), F.max_by("y", "x").alias("last_total"),
         F.max_by("billing_month", "x").alias("last_month"))
+    latest = growth.where(F.col("total_in_cycle").isNotNull()).agg(F.max("billing_month")).scalar()
+    next_date = F.add_months(F.to_date(latest, "yyyy-MM"), 1)
     den = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
     slope = F.when(den != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / den).otherwise(F.lit(0.0))
-    intercept = (F.col("sy") - slope * F.col("sx")) / F.col("n")
-    nxt = F.col("last_x") + 1
     if method == "trend":
-        fitted = F.when(F.col("n") >= 2, intercept + slope * nxt).otherwise(F.col("last_total"))
+        ahead = F.year(next_date) * 12 + F.month(next_date) - 2000 * 12
+        fitted = (F.col("sy") - slope * F.col("sx")) / F.col("n") + slope * ahead
     else:
-        fitted = F.col("sy") / F.col("n")
-    next_month = F.date_format(F.add_months(F.to_date("last_month", "yyyy-MM"), 1), "yyyy-MM")
+        fitted = F.col("level")
     return s.select(
         "account_id", "service_type", F.col("last_month"), F.col("last_total").cast(TOTAL).alias("last_total"),
-        next_month.alias("forecast_month"),
-        F.concat(F.lit("01-"), F.date_format(F.add_months(F.to_date("last_month", "yyyy-MM"), 1), "MM-yyyy"))
-        .alias("forecast_cycle"),
+        F.date_format(next_date, "yyyy-MM").alias("forecast_month"),
+        F.date_format(next_date, "'01'-MM-yyyy").alias("forecast_cycle"),
         F.col("n").cast("int").alias("cycles_used"), slope.alias("trend_per_cycle"),
         F.greatest(fitted, F.lit(0.0)).cast(TOTAL).alias("forecast_total"), F.lit(method).alias("method"))
-
-

@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 
 from ledgerflow.functions.keys import surrogate_key
 from ledgerflow.functions.lookups import SERVICE_NAMES, V4_USAGE_SERVICES, lookup
-from ledgerflow.functions.timekeys import LOCAL_TZ, cycle_of, to_local
+from ledgerflow.functions.timekeys import LOCAL_TZ, cycle_date, cycle_of, to_local
 from ledgerflow.operators.changes import scd2_snapshot
 from ledgerflow.operators.joins import salted_join
 from ledgerflow.schemas import TOTAL, V4_INVOICE_KEY
@@ -164,15 +164,14 @@ def fact_usages(v3: DataFrame, v4: DataFrame) -> DataFrame:
     return both.groupBy(*USAGE_KEY).agg(*[_sum(m).alias(m) for m in MEASURES])
 
 
-def fact_growth(usages: DataFrame, calendar: DataFrame) -> DataFrame:
+def fact_growth(usages: DataFrame) -> DataFrame:
     """Change in total and subtotal from the previous observed cycle per (account, service).
 
-    The calendar is a generated month table of bounded size, so it is
-    broadcast; the window partitions hold one row per cycle of one series.
+    Any well-formed cycle counts; rows without one drop out.  The window
+    partitions hold one row per cycle of one series.
     """
-    cal = F.broadcast(calendar.select(F.col("billing_cycle_key").alias("billing_cycle"),
-                                      F.col("month").alias("billing_month")))
-    j = usages.join(cal, "billing_cycle")
+    j = usages.where(F.col("billing_cycle").isNotNull()).withColumn(
+        "billing_month", F.date_format(cycle_date("billing_cycle"), "yyyy-MM"))
     w = Window.partitionBy("account_id", "service_type").orderBy("billing_month")
     prev_t = F.lag("total", 1, 0).over(w).cast(TOTAL)
     prev_s = F.lag("subtotal", 1, 0).over(w).cast(TOTAL)

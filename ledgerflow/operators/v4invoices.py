@@ -26,15 +26,19 @@ def _is_v4(invoices: DataFrame) -> Column:
 
 
 def v4_scanned_invoices(invoices: DataFrame, start: str = DEFAULT_START_CYCLE) -> DataFrame:
-    """Version-4 invoices whose cycle is on or after ``start``."""
+    """Version-4 invoices whose cycle is on or after ``start``, and those whose cycle is empty text.
+
+    The latter belong to no cycle; they go on to be rejected by name.
+    """
+    cycle = F.when(F.col("billing_cycle") != "", F.col("billing_cycle"))
     return invoices.where(_is_v4(invoices) & F.col("billing_cycle").isNotNull()
-                          & (cycle_date("billing_cycle") >= F.to_date(F.lit(start), "dd-MM-yyyy")))
+                          & (cycle.isNull() | (cycle_date(cycle) >= F.to_date(F.lit(start), "dd-MM-yyyy"))))
 
 
 def v4_billing_cycles(invoices: DataFrame, start: str = DEFAULT_START_CYCLE) -> DataFrame:
     """Distinct version-4 cycles from ``start`` on, newest first."""
     cycles = v4_scanned_invoices(invoices.select("billing_version", "billing_cycle"), start)
-    return (cycles.select("billing_cycle").distinct()
+    return (cycles.select("billing_cycle").where(F.col("billing_cycle") != "").distinct()
             .select("billing_cycle", cycle_date("billing_cycle").alias("cycle_date"))
             .orderBy(F.col("cycle_date").desc()))
 

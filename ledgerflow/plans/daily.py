@@ -71,6 +71,13 @@ def daily_transform_run(spark: SparkSession, source_dir: str, warehouse: str | N
 
 # -- replication ----------------------------------------------------------------------------
 
+def _copied(changes: DataFrame, name: str) -> DataFrame:
+    """The change set as read once: a live source may gain rows between the load and its bookmark."""
+    folder = run_folder(changes.sparkSession, f"changes-{name}")
+    changes.write.parquet(folder)
+    return changes.sparkSession.read.schema(changes.schema).parquet(folder)
+
+
 def replicate_table(spark: SparkSession, source: DataFrame, store: TableStore, name: str, key: str = "id",
                     cursor: str = "_updated", default_bookmark: str | None = None,
                     applied: dict[str, DataFrame] | None = None) -> DataFrame:
@@ -84,7 +91,7 @@ def replicate_table(spark: SparkSession, source: DataFrame, store: TableStore, n
     marks = Bookmarks(store)
     bookmark = marks.get(name) or default_bookmark
     changes = source if bookmark is None else source.where(F.col(cursor) >= instant(bookmark))
-    changes = changes.where(F.col(cursor).isNotNull())
+    changes = _copied(changes.where(F.col(cursor).isNotNull()), name)
     prior = store.read(name)
     target = prior if prior is not None else source.limit(0)
     marked = changes.withColumn("deleted_at", F.lit(None).cast("timestamp_ntz"))
@@ -138,11 +145,11 @@ def refresh_balances(source: DataFrame, store: TableStore, run_instant: str, nam
     cursor = spark.range(1).select(lookback_cursor(instant(run_instant), lookback_hours)).first()[0]
     marks = Bookmarks(store)
     marks.set(name, cursor)
-    changes = source.where(F.col("_updated") >= instant(cursor)).withColumn("deleted_at",
-                                                                          F.lit(None).cast("timestamp_ntz"))
+    changes = _copied(source.where(F.col("_updated") >= instant(cursor)), name).withColumn(
+        "deleted_at", F.lit(None).cast("timestamp_ntz"))
     prior = store.read(name)
     target = prior if prior is not None else source.limit(0)
-    new = upsert_with_deletes(target, changes, ["account_id", "balance_type_id"], None)
+    new = upsert_with_deletes(target, changes, ["account_id", "balance_type_id"], None, null_keys=True)
     store.write(name, new)
     nxt = changes.agg(F.max("_updated")).first()[0]
     marks.set(name, nxt if nxt is not None else cursor)

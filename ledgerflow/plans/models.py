@@ -16,7 +16,6 @@ from ledgerflow.functions.timekeys import LOCAL_TZ
 from ledgerflow.operators import accounting as acc
 from ledgerflow.operators import sales
 from ledgerflow.operators import v4invoices as v4
-from ledgerflow.operators.calendars import billing_cycle_calendar
 from ledgerflow.sources.store import TableStore
 from ledgerflow.sources.tables import SourceTables
 
@@ -138,13 +137,9 @@ class BillingModels:
     def usages(self) -> DataFrame:
         return sales.fact_usages(self.usages_v3, self.usages_v4)
 
-    @cached_property
-    def calendar(self) -> DataFrame:
-        return billing_cycle_calendar(self.spark)
-
     @cached_property
     def growth(self) -> DataFrame:
-        return sales.fact_growth(self.usages, self.calendar)
+        return sales.fact_growth(self.usages)
 
     @cached_property
     def payment_requests(self) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerflow.functions.timekeys import _parse_or_fail
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 # What the parser hands back for a quoted empty field, so it can be told from
@@ -37,21 +39,33 @@ def _options() -> dict[str, str]:
     }
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def _time(name: str) -> Column:
+    text = F.col(name)
+    return _parse_or_fail(text, F.expr(f"try_cast(`{name}` AS timestamp_ntz)"), "time").alias(name)
+
+
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType, line_breaks: bool = True) -> DataFrame:
     """Read CSV files typed by ``schema`` in file column order.
 
     The header is skipped, quoted fields may hold commas, doubled quotes and
     line breaks, an empty unquoted field is NULL and a quoted empty field is
     an empty string.  Text keeps its spaces, case and accents; CRLF line ends
-    leave no carriage return behind.  Malformed values fail the read.
+    leave no carriage return behind.  Times may have a ``T`` or a space before
+    the time of day and any fraction.  Malformed values fail the read.
+
+    With ``line_breaks=False``, for files whose fields have none, large files
+    are read in parallel.
     """
     opts = _options()
     opts["emptyValue"] = _EMPTY
-    raw = (spark.read.schema(schema).options(**opts)
-           .option("multiLine", "true").option("mode", "FAILFAST").option("enforceSchema", "true")
+    texts = T.StructType([T.StructField(f.name, T.StringType()) if isinstance(f.dataType, T.TimestampNTZType) else f
+                          for f in schema.fields])
+    raw = (spark.read.schema(texts).options(**opts)
+           .option("multiLine", str(line_breaks).lower()).option("mode", "FAILFAST").option("enforceSchema", "true")
            .csv(path))
     cols = [F.when(F.col(f.name) == _EMPTY, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
-            if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields]
+            if isinstance(f.dataType, T.StringType)
+            else _time(f.name) if isinstance(f.dataType, T.TimestampNTZType) else F.col(f.name) for f in schema.fields]
     return raw.select(*cols)
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,10 @@ from pyspark.sql import types as T
 from ledgerflow.functions.timekeys import instant
 
 
+# Local disk has no rename that spares an existing file; within one process this lock stands in for it.
+_COMMITTING = threading.Lock()
+
+
 class _FS:
     def __init__(self, spark: SparkSession, path: str):
         sc = spark.sparkContext
@@ -58,7 +63,12 @@ class _FS:
             stream.close()
 
     def create_exclusive(self, text: str, *parts: str) -> bool:
-        """Create a file with ``text`` unless it exists; True when this call created it."""
+        """Create a file with ``text`` unless it exists; True when this call created it.
+
+        HDFS renames only onto free names, so one of several writers wins.  On
+        local disk that holds for the writers of one process; an object store
+        needs a single writer per table.
+        """
         final = self.path(*parts)
         tmp = self.path(*parts[:-1], f".tmp-{uuid.uuid4().hex}")
         out = self.fs.create(tmp, False)
@@ -66,10 +76,8 @@ class _FS:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
-        if self.fs.exists(final):
-            self.fs.delete(tmp, False)
-            return False
-        ok = self.fs.rename(tmp, final)
+        with _COMMITTING:
+            ok = not self.fs.exists(final) and self.fs.rename(tmp, final)
         if not ok:
             self.fs.delete(tmp, False)
         return bool(ok)
@@ -101,9 +109,9 @@ class VersionedTable:
     def exists(self) -> bool:
         return bool(self.versions())
 
-    def has_tag(self, tag: str) -> bool:
-        """Whether a committed version carries ``tag`` (used to make batch writes idempotent)."""
-        return any((self.commit_info(v) or {}).get("tag") == tag for v in reversed(self.versions()[-50:]))
+    def last_batch(self, stream: str) -> int | None:
+        """The last batch of ``stream`` that was committed; every commit carries those of all streams."""
+        return (self.commit_info() or {}).get("streams", {}).get(stream)
 
     # -- read / write ----------------------------------------------------------
     def read(self, version: int | None = None) -> DataFrame | None:
@@ -121,10 +129,21 @@ class VersionedTable:
         return df.select(*schema.fieldNames())
 
     def write(self, df: DataFrame, mode: str = "overwrite", partition_by: list[str] | None = None,
-              tag: str | None = None) -> int:
-        """Write ``df`` as the next version and return its number."""
+              batch: tuple[str, int] | None = None) -> int:
+        """Write ``df`` as the next version and return its number.
+
+        An append must have the table's columns and types.  If another writer
+        commits meanwhile, an append goes on top of that version and an
+        overwrite fails.  ``batch`` (stream, number) is recorded for
+        ``last_batch``.
+        """
         if mode not in ("overwrite", "append"):
             raise ValueError(f"unknown mode {mode!r}")
+        prev = self.commit_info()
+        if mode == "append" and prev is not None:
+            stored = T.StructType.fromJson(json.loads(prev["schema"]))
+            if {f.name: f.dataType for f in stored} != {f.name: f.dataType for f in df.schema}:
+                raise ValueError(f"cannot append {df.schema.simpleString()} to {stored.simpleString()}")
         part = uuid.uuid4().hex
         if partition_by:
             # gather each partition value's rows into few tasks (adaptive execution
@@ -135,19 +154,29 @@ class VersionedTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.root}/data/{part}")
-        prev = self.commit_info()
-        parts = [part]
-        schema = df.schema
-        if mode == "append" and prev is not None:
-            parts = prev["parts"] + [part]
-            schema = T.StructType.fromJson(json.loads(prev["schema"]))
-        version = (self.versions() or [0])[-1] + 1
-        partitioned = bool(partition_by) or bool(prev and mode == "append" and prev.get("partition_by"))
-        info = {"version": version, "parts": parts, "schema": schema.json(), "tag": tag, "mode": mode,
-                "partition_by": list(partition_by or (prev or {}).get("partition_by") or []) if partitioned else []}
-        if not self._fs.create_exclusive(json.dumps(info), "_commits", f"{version:09d}.json"):
-            raise RuntimeError(f"concurrent commit to {self.root} version {version}")
-        return version
+        while True:
+            parts, schema = [part], df.schema
+            if mode == "append" and prev is not None:
+                parts = prev["parts"] + [part]
+                schema = T.StructType.fromJson(json.loads(prev["schema"]))
+            version = prev["version"] + 1 if prev else 1
+            partitioned = bool(partition_by) or bool(prev and mode == "append" and prev.get("partition_by"))
+            info = {"version": version, "parts": parts, "schema": schema.json(), "mode": mode,
+                    "streams": (prev or {}).get("streams", {}) | (dict([batch]) if batch else {}),
+                    "partition_by": list(partition_by or (prev or {}).get("partition_by") or []) if partitioned else []}
+            if self._fs.create_exclusive(json.dumps(info), "_commits", f"{version:09d}.json"):
+                return version
+            if mode == "overwrite":
+                raise RuntimeError(f"concurrent commit to {self.root} version {version}")
+            prev = self.commit_info()
+
+
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The name of the stream that keeps its progress in ``checkpoint``; a new folder gets a new one."""
+    fs = _FS(spark, checkpoint)
+    if "stream-id" not in fs.list_names("ledgerflow"):
+        fs.create_exclusive(uuid.uuid4().hex, "ledgerflow", "stream-id")
+    return fs.read_text("ledgerflow", "stream-id")
 
 
 class TableStore:
@@ -164,9 +193,9 @@ class TableStore:
         return self.table(name).read()
 
     def write(self, name: str, df: DataFrame, mode: str = "overwrite",
-              partition_by: list[str] | None = None, tag: str | None = None) -> DataFrame:
+              partition_by: list[str] | None = None) -> DataFrame:
         t = self.table(name)
-        t.write(df, mode=mode, partition_by=partition_by, tag=tag)
+        t.write(df, mode=mode, partition_by=partition_by)
         return t.read()
 
 

@@ -6,8 +6,8 @@ their order value* and appends that as a new part of the state table, so a
 batch costs in proportion to its own size.  Readers resolve the winning
 change per key across parts, so a late update older than a deletion stays
 without effect; every ``compact_every`` parts the state is compacted into one.
-Each append is tagged with its batch id: a batch replayed after a failure
-finds its tag and writes nothing, and the checkpoint resumes the stream after
+Each append records its stream (named in the checkpoint folder) and batch: a
+batch replayed after a failure finds itself recorded and writes nothing, and the checkpoint resumes the stream after
 the last committed batch.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.operators.changes import latest_changes
-from ledgerflow.sources.store import VersionedTable
+from ledgerflow.sources.store import VersionedTable, stream_id
 
 
 def stream_upsert(spark: SparkSession, source_path: str, schema: T.StructType, state: VersionedTable,
@@ -35,16 +35,18 @@ def stream_upsert(spark: SparkSession, source_path: str, schema: T.StructType, s
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     stream = reader.load(source_path).select(*schema.fieldNames())
 
+    name = stream_id(spark, checkpoint)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
-        if state.has_tag(tag):
+        done = state.last_batch(name)
+        if done is not None and batch_id <= done:
             return
         valid = batch.where(F.col(order_col).isNotNull())
         for k in keys:
             valid = valid.where(F.col(k).isNotNull())
-        state.write(latest_changes(valid, keys, order_col, deleted_col), mode="append", tag=tag)
+        state.write(latest_changes(valid, keys, order_col, deleted_col), mode="append", batch=(name, batch_id))
         if len(state.commit_info()["parts"]) >= compact_every:
-            state.write(current_state(state, keys, order_col, deleted_col), tag=f"{tag}-compacted")
+            state.write(current_state(state, keys, order_col, deleted_col))
 
     q = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())

@@ -8,7 +8,9 @@ the groups it changed with their new totals, and ``foreachBatch`` appends
 them, stamped with the batch id, as a new part of the published table, so a
 batch costs in proportion to the groups it changed.  Readers take each
 group's row from its latest batch; every ``compact_every`` parts the table is
-compacted into one.  A replayed batch finds its tag and is skipped.
+compacted into one.  A replayed batch finds itself recorded and is skipped.
+A new checkpoint reads the whole ledger again, so its first batch starts the
+published table anew.
 """
 
 from __future__ import annotations
@@ -21,21 +23,22 @@ from ledgerflow.functions.lookups import WALLET_NAMES
 from ledgerflow.functions.timekeys import LOCAL_TZ, month_key, to_local
 from ledgerflow.operators import accounting as acc
 from ledgerflow.schemas import BALANCE_ADJUSTMENTS, TOTAL
-from ledgerflow.sources.store import VersionedTable
+from ledgerflow.sources.store import VersionedTable, stream_id
 
 
 USAGE_KEYS = ["billing_cycle", "email"]
 MOVEMENT_KEYS = ["account_id", "month"]
 
 
-def _publish(table: VersionedTable, keys: list[str], compact_every: int):
+def _publish(table: VersionedTable, keys: list[str], compact_every: int, name: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
-        if table.has_tag(tag):
+        done = table.last_batch(name)
+        if done is not None and batch_id <= done:
             return
-        table.write(batch.withColumn("_batch", F.lit(batch_id).cast("long")), mode="append", tag=tag)
+        table.write(batch.withColumn("_batch", F.lit(batch_id).cast("long")),
+                    mode="overwrite" if done is None else "append", batch=(name, batch_id))
         if len(table.commit_info()["parts"]) >= compact_every:
-            table.write(_latest(table.read(), keys), tag=f"{tag}-compacted")
+            table.write(_latest(table.read(), keys))
     return apply
 
 
@@ -54,7 +57,8 @@ def read_published(table: VersionedTable, keys: list[str]) -> DataFrame | None:
 
 
 def _run(agg: DataFrame, table: VersionedTable, keys: list[str], checkpoint: str, compact_every: int = 16) -> None:
-    q = (agg.writeStream.outputMode("update").foreachBatch(_publish(table, keys, compact_every))
+    q = (agg.writeStream.outputMode("update").foreachBatch(
+        _publish(table, keys, compact_every, stream_id(agg.sparkSession, checkpoint)))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 

@@ -263,9 +263,10 @@ def test_forecast_matches_least_squares(spark):
                               "account_id bigint, service_type string, billing_cycle string, billing_month string, "
                               "total_in_cycle decimal(38,2)")
     r = insights.revenue_forecast(g, method="trend").first()
-    assert float(insights.revenue_forecast(g).first().forecast_total) == pytest.approx(123.75)
     x = np.array([2024 * 12 + int(m[5:]) for m, _ in series], dtype=float)
     y = np.array([float(t) for _, t in series])
+    level = np.average(y, weights=insights.FADE ** (x.max() - x))
+    assert float(insights.revenue_forecast(g).first().forecast_total) == pytest.approx(level, abs=0.01)
     slope, icpt = np.polyfit(x, y, 1)
     assert r.forecast_month == "2024-06" and r.cycles_used == 4
     assert abs(float(r.forecast_total) - (icpt + slope * (x.max() + 1))) < 0.01

@@ -263,7 +263,7 @@ def test_growth_against_previous_observed_cycle(spark):
     usage = spark.createDataFrame([(c, 1, "cdn", None, None, None, D(t), D(t), None)
                                    for c, t in (("01-12-2023", "100"), ("01-01-2024", "150"), ("01-03-2024", "120"))],
                                   _USAGE_COLS)
-    g = sales.fact_growth(usage, calendars.billing_cycle_calendar(spark)).orderBy("billing_month").collect()
+    g = sales.fact_growth(usage).orderBy("billing_month").collect()
     assert [r.growth_amount_total for r in g] == [D("100.00"), D("50.00"), D("-30.00")]
     assert sum(r.growth_amount_total for r in g) == g[-1].total_in_cycle
 
