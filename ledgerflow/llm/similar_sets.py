@@ -11,10 +11,11 @@ Two documents link if the Jaccard similarity of their sets reaches
    blocks of it are skipped where size, the position of the shingle, or a
    512-bit sketch of the set rules a link out.
 3. Candidates are verified on the full sets.
-4. Sets related to each other need not be compared one by one.  In a long
-   list all are first compared with one leader only.  Those that link to it
-   share its answer, the group, and a second pass compares only sets of
-   different groups.
+4. Sets related to each other need not be compared one by one.  In a list of
+   ``LONG`` or more all are first compared with one leader only, the set with the fewest
+   shingles of its own: among copies of a text that is the text itself.  Those
+   that link to it share its answer, the group, and a second pass compares
+   only sets of different groups.
 """
 
 from __future__ import annotations
@@ -35,11 +36,11 @@ from ledgerflow.session import run_folder
 
 SHINGLE = 4
 PERCENT = 85
-LONG = 16        # sets in an index list from which a leader is compared first
+LONG = 3         # sets in an index list from which a leader is compared first
 SAMPLED = 1 << 62  # shingles hashed below this, a quarter, are exchanged between slices
 
-SETS = "doc_id long, n long, id long, shingles binary"
-_ENTRIES = "bucket long, shingle long, id long, n long, place long, sketch binary"
+SETS = "doc_id long, n long, id long, lone long, shingles binary"
+_ENTRIES = "bucket long, shingle long, id long, n long, lone long, place long, sketch binary"
 _PAIRS = "a long, b long"
 
 
@@ -66,19 +67,19 @@ def _least_common(n: np.ndarray, m: np.ndarray) -> np.ndarray:
 def _entries(table: pa.Table, buckets: int) -> pa.Table:
     """Index entries of the sets: their first shingles, one more than a partner can lack."""
     out = []
-    for number, n, blob in zip(*(table.column(c).to_pylist() for c in ("id", "n", "shingles")), strict=True):
+    for number, n, lone, blob in zip(*(table.column(c).to_pylist() for c in ("id", "n", "lone", "shingles")), strict=True):
         shingles = np.frombuffer(blob, np.uint64)
         bits = np.bincount((shingles >> np.uint64(7)).astype(np.int64) & 511, minlength=512) & 1
         first = shingles[:_most_missing(n) + 1]
-        out.append((first, np.full(len(first), number), np.full(len(first), n), np.arange(len(first)),
-                    np.packbits(bits.astype(bool)).tobytes()))
+        out.append((first, np.full(len(first), number), np.full(len(first), n), np.full(len(first), lone),
+                    np.arange(len(first)), np.packbits(bits.astype(bool)).tobytes()))
     if not out:
         return pa.table({c.split()[0]: pa.array([], t) for c, t in zip(
-            _ENTRIES.split(", "), [pa.int64()] * 5 + [pa.binary()], strict=True)})
-    first, ids, sizes, places = (np.concatenate([o[k] for o in out]) for k in range(4))
-    sketches = pa.array([o[4] for o in out]).take(pa.array(np.repeat(np.arange(len(out)), [len(o[0]) for o in out])))
+            _ENTRIES.split(", "), [pa.int64()] * 6 + [pa.binary()], strict=True)})
+    first, ids, sizes, lone, places = (np.concatenate([o[k] for o in out]) for k in range(5))
+    sketches = pa.array([o[5] for o in out]).take(pa.array(np.repeat(np.arange(len(out)), [len(o[0]) for o in out])))
     return pa.table({"bucket": (first % np.uint64(buckets)).astype(np.int64), "shingle": first.view(np.int64),
-                     "id": ids, "n": sizes, "place": places, "sketch": sketches})
+                     "id": ids, "n": sizes, "lone": lone, "place": places, "sketch": sketches})
 
 
 def _candidates(table: pa.Table, leaders: bool) -> pa.Table:
@@ -112,8 +113,8 @@ def _candidates(table: pa.Table, leaders: bool) -> pa.Table:
     starts, many = lists(order)
     if leaders:
         long = np.repeat(many >= LONG, many)
-        least = np.minimum.reduceat(number[order], starts)
-        lead = order[number[order] == np.repeat(least, many)]
+        own = table.column("lone").to_numpy()[order] * len(order) + np.argsort(np.argsort(number[order]))
+        lead = order[own == np.repeat(np.minimum.reduceat(own, starts), many)]
         compare(np.repeat(lead, many)[long], order[long])
         order = order[~long]
     here, step = np.arange(len(order)), 1
@@ -167,15 +168,17 @@ def partnered_sets(documents: DataFrame) -> DataFrame:
         missing = np.r_[0, np.cumsum(alone)]
         rows, seen = [], set()
         for doc, s, d, end in zip(table.column("doc_id").to_pylist(), sets, drawn, ends, strict=True):
-            if not len(s) or missing[end] - missing[end - len(d)] > _most_missing(len(s)):
-                rows.append((doc, len(s), None, None))
+            lone = int(missing[end] - missing[end - len(d)])
+            if not len(s) or lone > _most_missing(len(s)):
+                rows.append((doc, len(s), None, lone, None))
                 continue
             number = int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(), "little", signed=True)
-            rows.append((doc, len(s), number, None if number in seen else s.tobytes()))
+            rows.append((doc, len(s), number, lone, None if number in seen else s.tobytes()))
             seen.add(number)
-        columns = list(zip(*rows, strict=True)) or [()] * 4
+        columns = list(zip(*rows, strict=True)) or [()] * 5
         return pa.table({"doc_id": pa.array(columns[0], pa.int64()), "n": pa.array(columns[1], pa.int64()),
-                         "id": pa.array(columns[2], pa.int64()), "shingles": pa.array(columns[3], pa.binary())})
+                         "id": pa.array(columns[2], pa.int64()), "lone": pa.array(columns[3], pa.int64()),
+                         "shingles": pa.array(columns[4], pa.binary())})
 
     shared = slices.applyInArrow(deal, _DEALT).groupBy("bucket").applyInArrow(_meet, _ANSWER)
     return slices.cogroup(shared.groupBy("slice")).applyInArrow(choose, SETS)
@@ -194,7 +197,7 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     stored = run_folder(spark, "sets")
     partnered_sets(documents).write.parquet(stored)
     sets = spark.read.schema(SETS).parquet(stored)
-    full = sets.where("shingles is not null").select("id", "n", "shingles").dropDuplicates(["id"])
+    full = sets.where("shingles is not null").select("id", "n", "lone", "shingles").dropDuplicates(["id"])
     buckets = max(16, sets.where("shingles is not null").count() // 200)
 
     def entries(batches):
