@@ -117,7 +117,8 @@ class Passages:
             i, b = int(k // size), int(k % size)
             reach = int(self.edits[i]) + 1
             first = b * reach - len(self.keys)
-            doc = int(np.searchsorted(starts, first + len(self.data[i]) // 2, "right")) - 1
+            middle = np.clip(first + len(self.data[i]) // 2, 0, starts[-1] - 1)
+            doc = int(np.searchsorted(starts, middle, "right")) - 1
             text = np.frombuffer(texts[doc], np.uint8)
             edits, start, end = align(text, self.data[i], first - reach - int(starts[doc]), first + 2 * reach - int(starts[doc]))
             if edits <= self.edits[i]:

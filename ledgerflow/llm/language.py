@@ -1,6 +1,8 @@
 """Language identification by the nearest centroid.
 
 Texts become TF-IDF vectors of hashed letter trigrams, scaled to length 1.
+Counts enter by their logarithm, so a word said over and over does not drown
+the rest.
 For each language several centroids are clustered from labelled texts, since
 one language holds several kinds of text.  A text gets the language of the
 centroid it is closest to by cosine, and is rejected if even that one is
@@ -84,7 +86,7 @@ def _learn(sample: pd.DataFrame) -> pd.DataFrame:
     some = counts.sum(axis=1) > 0
     counts, langs = counts[some], sample["lang"].to_numpy()[some]
     weights = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
-    vectors = unit(counts * weights)
+    vectors = unit(np.log1p(counts) * weights)
     rows = [(None, weights)]
     closest = np.zeros(len(counts))
     for lang in sorted(set(langs)):
@@ -131,7 +133,7 @@ def predict_languages(documents: DataFrame, model: list[tuple[str | None, np.nda
         for part in slices(batches):
             counts = trigram_counts([t or "" for t in part.column("text").to_pylist()])
             n = counts.sum(axis=1)
-            cosines = unit(counts * weights) @ table
+            cosines = unit(np.log1p(counts) * weights) @ table
             best, score = np.argmax(cosines, axis=1), np.clip(cosines.max(axis=1), 0, 1).astype(float)
             known = (n > 0) & bool(names)
             far = ~known | (score < REACH / np.sqrt(1 + spread / np.maximum(n, 1)))
