@@ -6,11 +6,11 @@ Two documents link if the Jaccard similarity of their sets reaches
 1. A set that has a partner shares all but a few of its shingles.  Slices of
    documents exchange the shingles in the lowest quarter of the hash range
    (see ``substring_dedup``); sets with too many that nobody else has are done.
-2. Of the others, the first shingles in hash order are indexed: sets that link
-   have one of them in common.  An index list is sorted by set size, and
-   blocks of it are skipped where size, the position of the shingle, or a
-   512-bit sketch of the set rules a link out.
-3. Candidates are verified on the full sets.
+2. Of the others, the first shingles in hash order that somebody else has are
+   indexed: sets that link have one of them in common.  An index list is sorted
+   by set size, and blocks of it are skipped where size, the position of the
+   shingle, or a 512-bit sketch of the set rules a link out.
+3. Candidates are verified on the full sets.  Only sets with a candidate travel.
 4. Sets related to each other need not be compared one by one.  In a list of
    ``LONG`` or more all are first compared with one leader only, the set with the fewest
    shingles of its own: among copies of a text that is the text itself.  Those
@@ -39,8 +39,8 @@ PERCENT = 85
 LONG = 3         # sets in an index list from which a leader is compared first
 SAMPLED = 1 << 62  # shingles hashed below this, a quarter, are exchanged between slices
 
-SETS = "doc_id long, n long, id long, lone long, shingles binary"
-_ENTRIES = "bucket long, shingle long, id long, n long, lone long, place long, sketch binary"
+SETS = "doc_id long, n long, id long, lone long, places binary, shingles binary"
+_ENTRIES = "bucket long, shingle long, id long, n long, lone long, left long, sketch binary"
 _PAIRS = "a long, b long"
 
 
@@ -64,27 +64,38 @@ def _least_common(n: np.ndarray, m: np.ndarray) -> np.ndarray:
     return -((n + m) * -PERCENT // (100 + PERCENT))
 
 
+def _places(alone: np.ndarray, n: int) -> np.ndarray:
+    """Where the shingles to index stand in a set of ``n``, given which of the first ones nobody else has.
+
+    A partner lacks all of those, so it can lack that many fewer of the
+    others; of these, one more is indexed than it can lack.
+    """
+    wanted = _most_missing(n) - int(alone.sum()) + 1
+    return np.r_[np.flatnonzero(~alone), np.arange(len(alone), min(n, len(alone) + wanted))][:wanted].astype(np.int32)
+
+
 def _entries(table: pa.Table, buckets: int) -> pa.Table:
-    """Index entries of the sets: their first shingles, one more than a partner can lack."""
+    """Index entries of the sets; ``left`` is how many shingles a partner can share from the entry's on."""
     out = []
-    for number, n, lone, blob in zip(*(table.column(c).to_pylist() for c in ("id", "n", "lone", "shingles")), strict=True):
+    for number, n, lone, places, blob in zip(
+            *(table.column(c).to_pylist() for c in ("id", "n", "lone", "places", "shingles")), strict=True):
         shingles = np.frombuffer(blob, np.uint64)
         bits = np.bincount((shingles >> np.uint64(7)).astype(np.int64) & 511, minlength=512) & 1
-        first = shingles[:_most_missing(n) + 1]
+        first = shingles[np.frombuffer(places, np.int32)]
         out.append((first, np.full(len(first), number), np.full(len(first), n), np.full(len(first), lone),
-                    np.arange(len(first)), np.packbits(bits.astype(bool)).tobytes()))
+                    n - lone - np.arange(len(first)), np.packbits(bits.astype(bool)).tobytes()))
     if not out:
         return pa.table({c.split()[0]: pa.array([], t) for c, t in zip(
             _ENTRIES.split(", "), [pa.int64()] * 6 + [pa.binary()], strict=True)})
-    first, ids, sizes, lone, places = (np.concatenate([o[k] for o in out]) for k in range(5))
+    first, ids, sizes, lone, left = (np.concatenate([o[k] for o in out]) for k in range(5))
     sketches = pa.array([o[5] for o in out]).take(pa.array(np.repeat(np.arange(len(out)), [len(o[0]) for o in out])))
     return pa.table({"bucket": (first % np.uint64(buckets)).astype(np.int64), "shingle": first.view(np.int64),
-                     "id": ids, "n": sizes, "lone": lone, "place": places, "sketch": sketches})
+                     "id": ids, "n": sizes, "lone": lone, "left": left, "sketch": sketches})
 
 
 def _candidates(table: pa.Table, leaders: bool) -> pa.Table:
     """Pairs of a bucket's index lists that may link and are not yet in one group."""
-    shingle, number, n, place, group = (table.column(c).to_numpy() for c in ("shingle", "id", "n", "place", "grp"))
+    shingle, number, n, left, group = (table.column(c).to_numpy() for c in ("shingle", "id", "n", "left", "grp"))
     sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(-1, 8)
     order = np.lexsort((number, n, shingle))
     order = order[np.r_[True, (shingle[order][1:] != shingle[order][:-1]) | (number[order][1:] != number[order][:-1])]]
@@ -100,7 +111,7 @@ def _candidates(table: pa.Table, leaders: bool) -> pa.Table:
 
     def compare(i: np.ndarray, j: np.ndarray) -> None:
         common = _least_common(n[i], n[j])
-        ok = (group[i] != group[j]) & (np.minimum(n[i] - place[i], n[j] - place[j]) >= common)
+        ok = (group[i] != group[j]) & (np.minimum(left[i], left[j]) >= common)
         i, j, common = i[ok], j[ok], common[ok]
         apart = np.bitwise_count(sketch[i] ^ sketch[j]).sum(axis=1, dtype=np.int64)
         ok = apart <= n[i] + n[j] - 2 * common
@@ -144,7 +155,7 @@ def _verify(batches):
 def partnered_sets(documents: DataFrame) -> DataFrame:
     """One row per document: set size ``n`` and, if it may have a partner, the set's ``id``.
 
-    ``shingles`` is filled for one document per slice and set.
+    ``places`` and ``shingles`` are filled for one document per slice and set.
     """
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = int(size // PART_BYTES + 2)
@@ -170,15 +181,17 @@ def partnered_sets(documents: DataFrame) -> DataFrame:
         for doc, s, d, end in zip(table.column("doc_id").to_pylist(), sets, drawn, ends, strict=True):
             lone = int(missing[end] - missing[end - len(d)])
             if not len(s) or lone > _most_missing(len(s)):
-                rows.append((doc, len(s), None, lone, None))
+                rows.append((doc, len(s), None, lone, None, None))
                 continue
             number = int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(), "little", signed=True)
-            rows.append((doc, len(s), number, lone, None if number in seen else s.tobytes()))
+            fresh = number not in seen
+            rows.append((doc, len(s), number, lone, _places(alone[end - len(d):end], len(s)).tobytes() if fresh else None,
+                         s.tobytes() if fresh else None))
             seen.add(number)
-        columns = list(zip(*rows, strict=True)) or [()] * 5
+        columns = list(zip(*rows, strict=True)) or [()] * 6
         return pa.table({"doc_id": pa.array(columns[0], pa.int64()), "n": pa.array(columns[1], pa.int64()),
                          "id": pa.array(columns[2], pa.int64()), "lone": pa.array(columns[3], pa.int64()),
-                         "shingles": pa.array(columns[4], pa.binary())})
+                         "places": pa.array(columns[4], pa.binary()), "shingles": pa.array(columns[5], pa.binary())})
 
     shared = slices.applyInArrow(deal, _DEALT).groupBy("bucket").applyInArrow(_meet, _ANSWER)
     return slices.cogroup(shared.groupBy("slice")).applyInArrow(choose, SETS)
@@ -197,8 +210,8 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     stored = run_folder(spark, "sets")
     partnered_sets(documents).write.parquet(stored)
     sets = spark.read.schema(SETS).parquet(stored)
-    full = sets.where("shingles is not null").select("id", "n", "lone", "shingles").dropDuplicates(["id"])
-    buckets = max(16, sets.where("shingles is not null").count() // 200)
+    full = sets.where("shingles is not null").select("id", "n", "lone", "places", "shingles")
+    buckets = max(16, full.count() // 200)
 
     def entries(batches):
         for batch in batches:
@@ -209,9 +222,13 @@ def similar_groups(documents: DataFrame) -> DataFrame:
         grp = F.col("id") if groups is None else F.coalesce("label", "id")
         index = (index if groups is None else index.join(groups, "id", "left")).withColumn("grp", grp)
         first = groups is None
-        pairs = index.groupBy("bucket").applyInArrow(lambda t: _candidates(t, first), _PAIRS).distinct()
-        x = full.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
-        y = full.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
+        found = run_folder(spark, "candidates")
+        index.groupBy("bucket").applyInArrow(lambda t: _candidates(t, first), _PAIRS).distinct().write.parquet(found)
+        # read back, so that Spark knows their size when it plans the joins
+        pairs = spark.read.schema(_PAIRS).parquet(found)
+        paired = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        met = full.select("id", "shingles").join(paired, "id", "left_semi").dropDuplicates(["id"])
+        x, y = met.toDF("a", "x"), met.toDF("b", "y")
         return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(_verify, _PAIRS).checkpoint()
 
     near = links(None)
