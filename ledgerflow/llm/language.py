@@ -110,7 +110,8 @@ def learn_languages(labelled: DataFrame) -> list[tuple[str | None, np.ndarray]]:
     known = labelled.where("lang is not null and lang != '' and text is not null").select("doc_id", "text", "lang")
     many = known.groupBy("lang").agg(F.count("*").alias("n"))
     draw = F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    sample = known.join(many, "lang").where(draw < SAMPLE / F.col("n")).select("text", "lang")
+    # one row per language: small enough for every task, so only the drawn texts are shuffled
+    sample = known.join(F.broadcast(many), "lang").where(draw < SAMPLE / F.col("n")).select("text", "lang")
     model = sample.groupBy().applyInPandas(_learn, MODEL_SCHEMA).collect()
     return [(r.lang, np.array(r.centroid, np.float32)) for r in model]
 
