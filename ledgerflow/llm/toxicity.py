@@ -142,18 +142,21 @@ def _learn(sample: pd.DataFrame) -> pd.DataFrame:
                          "score": [np.clip(rising(share), 0, 1)]})
 
 
-def learn_toxicity(labelled: DataFrame) -> dict | None:
-    """Learn from documents (doc_id, text) with a label ``toxic`` (0 or 1); others are left out.
+def learn_toxicity(documents: DataFrame, labels: DataFrame) -> dict | None:
+    """Learn from documents (doc_id, text) that have a label (doc_id, toxic) of 0 or 1.
 
-    About ``TOXIC_SAMPLE`` and ``ORDINARY_SAMPLE`` texts are used, which bounds
-    the one task that learns.  None if there is nothing to learn from.
+    About ``TOXIC_SAMPLE`` and ``ORDINARY_SAMPLE`` labels are drawn before any
+    text is read.  That bounds the list of ids sent to every task and the one
+    task that learns.  Repeated labels count once; those without a text teach
+    nothing.  None if there is nothing to learn from.
     """
-    known = labelled.where("toxic in (0, 1) and text is not null").select("doc_id", "text", "toxic")
+    known = labels.where("toxic in (0, 1)").select("doc_id", "toxic").distinct()
     many = {r["toxic"]: r["n"] for r in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     parts = {1: min(1.0, TOXIC_SAMPLE / max(many.get(1, 0), 1)), 0: min(1.0, ORDINARY_SAMPLE / max(many.get(0, 0), 1))}
     part = F.when(F.col("toxic") == 1, parts[1]).otherwise(parts[0])
     draw = F.pmod(F.xxhash64(F.lit(4), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    sample = known.where(draw < part).select("text", "toxic", (1 / part).alias("weight"))
+    drawn = known.where(draw < part).select("doc_id", "toxic", (1 / part).alias("weight"))
+    sample = documents.where("text is not null").select("doc_id", "text").join(F.broadcast(drawn), "doc_id").drop("doc_id")
     rows = sample.groupBy().applyInPandas(_learn, MODEL_SCHEMA).collect()
     return rows[0].asDict() if rows else None
 
@@ -181,5 +184,5 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, by a model of the labelled documents that are not held out."""
     documents = spark.read.parquet(f"{folder}/documents.parquet")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic").where(~held_out())
-    model = learn_toxicity(documents.select("doc_id", "text").join(labels, "doc_id"))
+    model = learn_toxicity(documents, labels)
     return score_toxicity(documents, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
