@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import components
-from ledgerflow.llm.substring_dedup import _ANSWER, _DEALT, PART_BYTES, _deal, _keys, _meet, rolled
+from ledgerflow.llm.substring_dedup import PART_BYTES, rolled
 from ledgerflow.llm.texts import numbered, words
 from ledgerflow.session import run_folder
 
@@ -40,6 +40,8 @@ LONG = 3         # sets in an index list from which a leader is compared first
 SAMPLED = 1 << 62  # shingles hashed below this, a quarter, are exchanged between slices
 
 SETS = "doc_id long, n long, id long, lone long, places binary, shingles binary"
+_DEALT = "bucket long, slice long, keys binary"
+_ANSWER = "bucket long, slice long, shared binary"
 _ENTRIES = "bucket long, shingle long, id long, n long, lone long, left long, sketch binary"
 _PAIRS = "a long, b long"
 
@@ -152,6 +154,28 @@ def _verify(batches):
         yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
 
+def _cuts(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of sorted sampled shingles: the buckets they fall into, where each begins (and the end), and 32 bits of each.
+
+    Two different shingles of one bucket may agree in those; they then pass for shared, which costs
+    a comparison but loses nothing.
+    """
+    width = SAMPLED // buckets + 1
+    bucket = keys // np.uint64(width)
+    starts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]]) if len(keys) else np.zeros(0, np.int64)
+    short = (keys - bucket * np.uint64(width)) >> np.uint64(max(width.bit_length() - 32, 0))
+    return bucket[starts].astype(np.int64), np.r_[starts, len(keys)], short.astype(np.uint32)
+
+
+def _meet(table: pa.Table) -> pa.Table:
+    """For each slice one bit per shingle it sent: whether another slice sent it too."""
+    blobs = table.column("keys").to_pylist()
+    _, inverse, counts = np.unique(np.frombuffer(b"".join(blobs), np.uint32), return_inverse=True, return_counts=True)
+    shared, ends = counts[inverse] > 1, np.cumsum([len(b) // 4 for b in blobs])
+    bits = [np.packbits(shared[a:b]).tobytes() for a, b in zip(np.r_[0, ends[:-1]], ends, strict=True)]
+    return table.select(["bucket", "slice"]).append_column("shared", pa.array(bits, pa.binary()))
+
+
 def partnered_sets(documents: DataFrame) -> DataFrame:
     """One row per document: set size ``n`` and, if it may have a partner, the set's ``id``.
 
@@ -166,15 +190,19 @@ def partnered_sets(documents: DataFrame) -> DataFrame:
 
     def deal(key: tuple, table: pa.Table) -> pa.Table:
         drawn = sample(shingle_sets(table.column("text").combine_chunks()))
-        # the sampled quarter of the hash range is stretched over all buckets
-        return _deal(key[0].as_py(), np.unique(np.concatenate(drawn)) << np.uint64(2), None, parts)
+        buckets, cuts, short = _cuts(np.unique(np.concatenate(drawn)), parts)
+        return pa.table({"bucket": buckets, "slice": np.full(len(buckets), key[0].as_py(), np.int64), "keys": pa.array(
+            [short[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())})
 
     def choose(table: pa.Table, answer: pa.Table) -> pa.Table:
         sets = shingle_sets(table.column("text").combine_chunks())
         drawn = sample(sets)
         flat = np.concatenate(drawn) if drawn else np.zeros(0, np.uint64)
-        _, inverse, counts = np.unique(flat, return_inverse=True, return_counts=True)
-        alone = ~((counts[inverse] > 1) | np.isin(flat << np.uint64(2), _keys(answer)))
+        keys, inverse, counts = np.unique(flat, return_inverse=True, return_counts=True)
+        sizes = np.diff(_cuts(keys, parts)[1])
+        told = [np.unpackbits(np.frombuffer(bits, np.uint8), count=size)
+                for bits, size in zip(answer.sort_by("bucket").column("shared").to_pylist(), sizes, strict=True)]
+        alone = ((counts == 1) & (np.concatenate([*told, np.zeros(0, np.uint8)]) == 0))[inverse]
         ends = np.cumsum([len(d) for d in drawn])
         missing = np.r_[0, np.cumsum(alone)]
         rows, seen = [], set()
