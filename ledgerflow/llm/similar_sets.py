@@ -260,7 +260,10 @@ def similar_groups(documents: DataFrame) -> DataFrame:
         return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(_verify, _PAIRS).checkpoint()
 
     near = links(None)
-    more = links(components(near))
+    known = run_folder(spark, "groups")
+    components(near).write.parquet(known)
+    # read back too: labels of known size can travel to the index instead of the index to them
+    more = links(spark.read.schema("id long, label long").parquet(known))
     groups = components(near.unionAll(more))
     mine = sets.select("doc_id", "n", "id").join(groups, "id", "left").select(
         "doc_id", "n", F.coalesce("label", "id").alias("grp"))
