@@ -26,6 +26,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,6 +57,32 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
             else hashes[:0] for a, b in zip(starts[:-1], starts[1:], strict=True)]
 
 
+def _compressed(batches):
+    """Texts as zstandard frames: half of what the shuffle's own compression leaves of them."""
+    pack = zstandard.ZstdCompressor(level=1).compress
+    for batch in batches:
+        texts = batch.column("text").cast(pa.binary())
+        yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(
+            [t.as_py() and pack(t.as_py()) for t in texts], pa.binary()))
+
+
+def _sets_of(table: pa.Table) -> list[np.ndarray]:
+    """The shingle sets of compressed texts."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    return shingle_sets(pa.array([t.as_py() and unpack(t.as_py()) for t in table.column("text")], pa.binary()).view(pa.string()))
+
+
+def _stored(shingles: np.ndarray) -> bytes:
+    """The upper 48 bits of every shingle, enough to compare two sets."""
+    return shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def _read(stored: bytes) -> np.ndarray:
+    whole = np.zeros((len(stored) // 6, 8), np.uint8)
+    whole[:, :6] = np.frombuffer(stored, np.uint8).reshape(-1, 6)
+    return whole.view("<u8").ravel()
+
+
 def _most_missing(n: np.ndarray | int) -> np.ndarray | int:
     """How many of its n shingles a set's partner can lack."""
     return n * (100 - PERCENT) // 100
@@ -81,7 +108,7 @@ def _entries(table: pa.Table, buckets: int) -> pa.Table:
     out = []
     for number, n, lone, places, blob in zip(
             *(table.column(c).to_pylist() for c in ("id", "n", "lone", "places", "shingles")), strict=True):
-        shingles = np.frombuffer(blob, np.uint64)
+        shingles = _read(blob)
         bits = np.bincount((shingles >> np.uint64(7)).astype(np.int64) & 511, minlength=512) & 1
         first = shingles[np.frombuffer(places, np.int32)]
         out.append((first, np.full(len(first), number), np.full(len(first), n), np.full(len(first), lone),
@@ -147,7 +174,7 @@ def _verify(batches):
     for batch in batches:
         kept = []
         for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist(), strict=True):
-            both = np.concatenate([np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)])
+            both = np.concatenate([_read(x), _read(y)])
             both.sort()
             common = int((both[1:] == both[:-1]).sum())
             kept.append(100 * common >= PERCENT * (len(both) - common))
@@ -183,19 +210,20 @@ def partnered_sets(documents: DataFrame) -> DataFrame:
     """
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = int(size // PART_BYTES + 2)
-    slices = documents.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("slice")).groupBy("slice")
+    slices = documents.select(F.col("doc_id").cast("long"), "text", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("slice")
+                              ).mapInArrow(_compressed, "doc_id long, text binary, slice long").groupBy("slice")
 
     def sample(sets: list[np.ndarray]) -> list[np.ndarray]:
         return [s[:np.searchsorted(s, np.uint64(SAMPLED))] for s in sets]
 
     def deal(key: tuple, table: pa.Table) -> pa.Table:
-        drawn = sample(shingle_sets(table.column("text").combine_chunks()))
+        drawn = sample(_sets_of(table))
         buckets, cuts, short = _cuts(np.unique(np.concatenate(drawn)), parts)
         return pa.table({"bucket": buckets, "slice": np.full(len(buckets), key[0].as_py(), np.int64), "keys": pa.array(
             [short[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())})
 
     def choose(table: pa.Table, answer: pa.Table) -> pa.Table:
-        sets = shingle_sets(table.column("text").combine_chunks())
+        sets = _sets_of(table)
         drawn = sample(sets)
         flat = np.concatenate(drawn) if drawn else np.zeros(0, np.uint64)
         keys, inverse, counts = np.unique(flat, return_inverse=True, return_counts=True)
@@ -214,7 +242,7 @@ def partnered_sets(documents: DataFrame) -> DataFrame:
             number = int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(), "little", signed=True)
             fresh = number not in seen
             rows.append((doc, len(s), number, lone, _places(alone[end - len(d):end], len(s)).tobytes() if fresh else None,
-                         s.tobytes() if fresh else None))
+                         _stored(s) if fresh else None))
             seen.add(number)
         columns = list(zip(*rows, strict=True)) or [()] * 6
         return pa.table({"doc_id": pa.array(columns[0], pa.int64()), "n": pa.array(columns[1], pa.int64()),
