@@ -31,6 +31,11 @@ def required_field_split(spark: SparkSession, source_dir: str) -> DataFrame:
     return m.v4_split.select(*v4.V4_INVOICE_KEY, "missing_fields")
 
 
+def v4_invoice_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rolled-up v4 invoices without a complete key, with the names of the missing fields."""
+    return v4.rejected_rows(BillingModels(spark, SourceTables(spark, source_dir)).v4_split)
+
+
 def incremental_extract(spark: SparkSession, source_dir: str, bookmark: str = DEFAULT_BOOKMARK,
                         state_dir: str | None = None) -> DataFrame:
     """Extract ledger rows changed since the bookmark and record the next bookmark."""

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.functions.keys import surrogate_key as surrogate_key_of
-from ledgerflow.operators import calendars, insights
+from ledgerflow.functions.timekeys import cycle_date, to_local
+from ledgerflow.operators import calendars, insights, sales
 from ledgerflow.plans.models import BillingModels
 from ledgerflow.sources.tables import SourceTables
 
@@ -17,6 +21,19 @@ def _models(spark: SparkSession, source_dir: str) -> BillingModels:
     return BillingModels(spark, SourceTables(spark, source_dir), as_of=CUSTOMER_SNAPSHOT_AS_OF)
 
 
+def billing_cycle_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every month between the earliest and latest one billed or booked, with its neighbours."""
+    t = SourceTables(spark, source_dir)
+    billed = [t[name].select(cycle_date(F.col("billing_cycle")).alias("d")) for name in ("invoices", "bills")]
+    booked = [t[name].select(F.to_date(to_local("_created")).alias("d")) for name in ("invoices", "balance_adjustments")]
+    return calendars.observed_cycle_calendar(reduce(DataFrame.unionAll, billed + booked))
+
+
+def customer_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """CRM rows that the customer history leaves out, and why."""
+    return sales.quarantine_customers(SourceTables(spark, source_dir)["crm_customers"])[1]
+
+
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     return _models(spark, source_dir).customers
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.lookups import WALLET_NAMES, lookup
 from ledgerflow.functions.timekeys import LOCAL_TZ, date_id, instant, month_key, shift_month, to_local
-from ledgerflow.operators.joins import salted_join
+from ledgerflow.operators.joins import left_join_spreading_nulls, salted_join
 from ledgerflow.schemas import TOTAL
 
 OPEN_OR_PAID = ("open", "paid")
@@ -72,7 +72,7 @@ def report_increase_balance_adjustments(ledger: DataFrame, payments: DataFrame,
     acc = _non_test(accounts).select(F.col("id").alias("_acc"), "email")
     pay = payments.select(F.col("id").alias("_pay"), "method", "notes")
     j = salted_join(inc, acc, "account_id", "_acc", "id")
-    j = j.join(pay, j["payment_id"] == pay["_pay"], "left")
+    j = left_join_spreading_nulls(j, pay, "payment_id", "_pay", "id")
     out = j.select(
         "email", "month", "created_at", "method", F.col("amount").alias("total_amount"),
         _split(F.col("amount"), True).cast("double").alias("primary_amount"),
@@ -91,7 +91,7 @@ def report_decrease_balance_adjustments(ledger: DataFrame, invoices_dim: DataFra
     acc = _non_test(accounts).select(F.col("id").alias("_acc"), "email")
     inv = invoices_dim.select(F.col("id").alias("_inv"), "service_type", "billing_cycle")
     j = salted_join(dec, acc, "account_id", "_acc", "id")
-    j = j.join(inv, j["invoice_id"] == inv["_inv"], "left")
+    j = left_join_spreading_nulls(j, inv, "invoice_id", "_inv", "id")
     out = j.select(
         F.col("id").alias("balance_adjustment_id"), "email", "month", "created_at", "service_type",
         "billing_cycle", F.col("amount").alias("total_amount"),

@@ -17,6 +17,18 @@ def hot_keys(fact: DataFrame, key: str, hot_share: float) -> DataFrame:
     return counts.where(F.col("_n") >= total * F.lit(float(hot_share))).select(F.col(key).alias("_hot_key"))
 
 
+def left_join_spreading_nulls(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, spread_by: str,
+                              salts: int = 64) -> DataFrame:
+    """Left join by an integer key that many fact rows lack.
+
+    Keys are compared as text, so that rows without one can get text that is
+    no number and differs by a hash of ``spread_by``: they match nothing, and
+    spread over many tasks instead of one.
+    """
+    none = F.concat(F.lit("none-"), F.pmod(F.xxhash64(fact[spread_by]), F.lit(salts)).cast("string"))
+    return fact.join(dim, F.coalesce(fact[fact_key].cast("string"), none) == dim[dim_key].cast("string"), "left")
+
+
 def salted_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, spread_by: str | list[str],
                 how: str = "inner", hot_share: float = 0.001, salts: int = 64) -> DataFrame:
     """Join ``fact`` to ``dim``, spreading each hot key's fact rows over ``salts`` tasks.

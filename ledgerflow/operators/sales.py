@@ -42,7 +42,7 @@ def customer_key() -> Column:
 
 
 def quarantine_customers(crm: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split CRM rows into usable ones and those with a NULL or repeated email.
+    """Split CRM rows into usable ones and those with a NULL or repeated email, which get a ``reason``.
 
     Emails are counted with an aggregate and matched back with semi and anti
     joins, so NULL emails never gather in one window partition.
@@ -51,7 +51,8 @@ def quarantine_customers(crm: DataFrame) -> tuple[DataFrame, DataFrame]:
     once = nonnull.groupBy("email").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 1).select("email")
     ok = nonnull.join(once, "email", "left_semi").select(*crm.columns)
     repeated = nonnull.join(once, "email", "left_anti").select(*crm.columns)
-    return ok, crm.where(F.col("email").isNull()).unionByName(repeated)
+    return ok, crm.where(F.col("email").isNull()).withColumn("reason", F.lit("null_email")).unionByName(
+        repeated.withColumn("reason", F.lit("repeated_email")))
 
 
 def snapshot_customers(crm: DataFrame, history: DataFrame | None, as_of) -> DataFrame:

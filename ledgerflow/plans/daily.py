@@ -41,18 +41,20 @@ DAILY_TABLES: tuple[tuple[str, str], ...] = (
 )
 
 
-def run_daily(spark: SparkSession, tables: SourceTables, store: TableStore, as_of: str = DEFAULT_AS_OF,
+def run_daily(spark: SparkSession, tables: SourceTables, store: TableStore, as_of: str,
               v4_start: str = v4.DEFAULT_START_CYCLE) -> DataFrame:
     """Run the daily chain into ``store`` and return the revenue report as written.
 
     The CRM history, v4_invoices and first cycles continue from the versions
-    already in the store (a first run starts them empty).
+    already in the store (a first run starts them empty).  ``as_of`` is the
+    instant of this run, at which changed versions close and new ones open.
     """
     m = BillingModels(spark, tables, as_of=as_of, v4_start=v4_start, store=store,
                       customer_history=store.read("customer_history"),
                       v4_destination=store.read("v4_invoices"),
                       first_cycle_existing=store.read("dim_first_cycle"))
-    store.write("v4_invoice_rejects", v4.rejected_rows(m.v4_split))
+    # written once: both the rejects and the invoices come from it
+    store.write("v4_invoice_rejects", v4.rejected_rows(m.materialize("v4_split", "v4_invoice_split")))
     store.write("customer_quarantine", sales.quarantine_customers(tables["crm_customers"])[1])
     for prop, table in DAILY_TABLES:
         m.materialize(prop, table)
@@ -66,7 +68,7 @@ def run_daily(spark: SparkSession, tables: SourceTables, store: TableStore, as_o
 def daily_transform_run(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Daily run over the tables in ``source_dir`` into ``warehouse`` (a new shared folder by default)."""
     store = TableStore(spark, warehouse or run_folder(spark, "daily"))
-    return run_daily(spark, SourceTables(spark, source_dir), store)
+    return run_daily(spark, SourceTables(spark, source_dir), store, DEFAULT_AS_OF)
 
 
 # -- replication ----------------------------------------------------------------------------
@@ -126,7 +128,7 @@ def replicate_v4_invoices(spark: SparkSession, tables: SourceTables, store: Tabl
     """Extract v4 invoice amounts and apply them, with deletions, to the stored v4_invoices."""
     m = BillingModels(spark, tables, as_of=as_of, v4_start=start, store=store,
                       v4_destination=store.read("v4_invoices"))
-    store.write("v4_invoice_rejects", v4.rejected_rows(m.v4_split))
+    store.write("v4_invoice_rejects", v4.rejected_rows(m.materialize("v4_split", "v4_invoice_split")))
     return m.materialize("v4_invoices", "v4_invoices")
 
 

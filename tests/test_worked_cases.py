@@ -18,6 +18,7 @@ from ledgerflow.functions import code_digits, lookback_cursor, month_start_utc,
 from ledgerflow.operators import accounting as acc
 from ledgerflow.operators import calendars, quality, retail, sales
 from ledgerflow.operators import v4invoices as v4
+from ledgerflow.operators.joins import left_join_spreading_nulls
 
 TS = dt.datetime
 
@@ -340,3 +341,25 @@ def test_reconcile_details_missing_detail_counts_zero(spark):
     counts = {r.check: r.mismatches for r in quality.reconciliation_counts(quality.reconcile_balances(st),
                                                                             quality.reconcile_details(st, detail, detail)).collect()}
     assert counts == {"balances": 0, "details": 1}
+
+
+def test_calendar_covers_the_observed_months(spark):
+    dates = spark.sql("select to_date(d) d from values ('2036-02-20'), (null), ('2035-12-31') t(d)")
+    got = [r.billing_cycle_key for r in calendars.observed_cycle_calendar(dates).orderBy("month").collect()]
+    assert got == ["01-12-2035", "01-01-2036", "01-02-2036"]
+    assert calendars.observed_cycle_calendar(dates.limit(0)).count() == 0
+
+
+def test_quarantine_names_the_reason(spark):
+    crm = spark.createDataFrame([(1, "a@x"), (2, "a@x"), (3, "A@x"), (4, None)], "id long, email string")
+    kept, left_out = sales.quarantine_customers(crm)
+    assert [r.id for r in kept.collect()] == [3]
+    assert {(r.id, r.reason) for r in left_out.collect()} == {
+        (1, "repeated_email"), (2, "repeated_email"), (4, "null_email")}
+
+
+def test_left_join_keeps_rows_without_a_key(spark):
+    fact = spark.createDataFrame([(1, 7), (2, None), (3, 8), (4, None)], "id long, k long")
+    dim = spark.createDataFrame([(7, "x"), (None, "y")], "dk long, v string")
+    got = left_join_spreading_nulls(fact, dim, "k", "dk", "id").collect()
+    assert {(r.id, r.k, r.v) for r in got} == {(1, 7, "x"), (2, None, None), (3, 8, None), (4, None, None)}
