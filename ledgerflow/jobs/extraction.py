@@ -38,15 +38,18 @@ def v4_invoice_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def incremental_extract(spark: SparkSession, source_dir: str, bookmark: str = DEFAULT_BOOKMARK,
                         state_dir: str | None = None) -> DataFrame:
-    """Extract ledger rows changed since the bookmark and record the next bookmark."""
+    """Extract ledger rows changed since the bookmark, store them, and only then advance the bookmark."""
     source = SourceTables(spark, source_dir)["balance_adjustments"]
     store = TableStore(spark, state_dir or run_folder(spark, "incremental-extract"))
     marks = Bookmarks(store)
     start = marks.get("balance_adjustments") or bookmark
-    changes, nxt = extract_changes(source, start)
-    value = spark.range(1).select(nxt).first()[0]
-    marks.set("balance_adjustments", value)
-    return changes
+    changes, _ = extract_changes(source, start)
+    folder = run_folder(spark, "extracted-balance-adjustments")
+    changes.write.parquet(folder)
+    # the bookmark comes from the stored rows: the source may have gained others since
+    extracted, nxt = extract_changes(spark.read.schema(changes.schema).parquet(folder), start)
+    marks.set("balance_adjustments", spark.range(1).select(nxt).first()[0])
+    return extracted
 
 
 def write_table(spark: SparkSession, source_dir: str, target: str | None = None, mode: str = "overwrite") -> DataFrame:
