@@ -1,7 +1,7 @@
 """Exact similarity join of documents by their sets of word shingles.
 
-Two documents link if the Jaccard similarity of their sets reaches
-``PERCENT``.  Documents are compared in four steps:
+Two documents link if the Jaccard similarity of their sets reaches a given
+percentage.  Documents are compared in four steps:
 
 1. A set that has a partner shares all but a few of its shingles.  Slices of
    documents exchange the shingles in the lowest quarter of the hash range
@@ -35,8 +35,8 @@ from ledgerflow.llm.substring_dedup import PART_BYTES, rolled
 from ledgerflow.llm.texts import numbered, words
 from ledgerflow.session import run_folder
 
-SHINGLE = 4
-PERCENT = 85
+SHINGLE = 4      # words of a shingle, unless the caller says otherwise
+PERCENT = 85     # similarity from which documents link, likewise
 LONG = 3         # sets in an index list from which a leader is compared first
 SAMPLED = 1 << 62  # shingles hashed below this, a quarter, are exchanged between slices
 
@@ -47,13 +47,13 @@ _ENTRIES = "bucket long, shingle long, id long, n long, lone long, left long, sk
 _PAIRS = "a long, b long"
 
 
-def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
+def shingle_sets(texts: pa.Array, shingle: int) -> list[np.ndarray]:
     """The sorted, hashed shingles of every text; shorter texts are one shingle, those without words none."""
     tokens, starts = words(pc.ascii_lower(pc.fill_null(texts, "")))
     codes, distinct = numbered(tokens)
     hashes = pd.util.hash_array(distinct.to_numpy(zero_copy_only=False))[codes] if len(codes) else np.zeros(0, np.uint64)
-    runs = rolled(hashes, SHINGLE)
-    return [np.unique(runs[a:b - SHINGLE + 1]) if b - a >= SHINGLE else rolled(hashes[a:b], int(b - a)) if b > a
+    runs = rolled(hashes, shingle)
+    return [np.unique(runs[a:b - shingle + 1]) if b - a >= shingle else rolled(hashes[a:b], int(b - a)) if b > a
             else hashes[:0] for a, b in zip(starts[:-1], starts[1:], strict=True)]
 
 
@@ -66,10 +66,11 @@ def _compressed(batches):
             [t.as_py() and pack(t.as_py()) for t in texts], pa.binary()))
 
 
-def _sets_of(table: pa.Table) -> list[np.ndarray]:
+def _sets_of(table: pa.Table, shingle: int) -> list[np.ndarray]:
     """The shingle sets of compressed texts."""
     unpack = zstandard.ZstdDecompressor().decompress
-    return shingle_sets(pa.array([t.as_py() and unpack(t.as_py()) for t in table.column("text")], pa.binary()).view(pa.string()))
+    texts = pa.array([t.as_py() and unpack(t.as_py()) for t in table.column("text")], pa.binary())
+    return shingle_sets(texts.view(pa.string()), shingle)
 
 
 def _stored(shingles: np.ndarray) -> bytes:
@@ -83,23 +84,23 @@ def _read(stored: bytes) -> np.ndarray:
     return whole.view("<u8").ravel()
 
 
-def _most_missing(n: np.ndarray | int) -> np.ndarray | int:
+def _most_missing(n: np.ndarray | int, percent: int) -> np.ndarray | int:
     """How many of its n shingles a set's partner can lack."""
-    return n * (100 - PERCENT) // 100
+    return n * (100 - percent) // 100
 
 
-def _least_common(n: np.ndarray, m: np.ndarray) -> np.ndarray:
+def _least_common(n: np.ndarray, m: np.ndarray, percent: int) -> np.ndarray:
     """Shingles that sets of n and m must share to link."""
-    return -((n + m) * -PERCENT // (100 + PERCENT))
+    return -((n + m) * -percent // (100 + percent))
 
 
-def _places(alone: np.ndarray, n: int) -> np.ndarray:
+def _places(alone: np.ndarray, n: int, percent: int) -> np.ndarray:
     """Where the shingles to index stand in a set of ``n``, given which of the first ones nobody else has.
 
     A partner lacks all of those, so it can lack that many fewer of the
     others; of these, one more is indexed than it can lack.
     """
-    wanted = _most_missing(n) - int(alone.sum()) + 1
+    wanted = _most_missing(n, percent) - int(alone.sum()) + 1
     return np.r_[np.flatnonzero(~alone), np.arange(len(alone), min(n, len(alone) + wanted))][:wanted].astype(np.int32)
 
 
@@ -122,7 +123,7 @@ def _entries(table: pa.Table, buckets: int) -> pa.Table:
                      "id": ids, "n": sizes, "lone": lone, "left": left, "sketch": sketches})
 
 
-def _candidates(table: pa.Table, leaders: bool) -> pa.Table:
+def _candidates(table: pa.Table, leaders: bool, percent: int) -> pa.Table:
     """Pairs of a bucket's index lists that may link and are not yet in one group."""
     shingle, number, n, left, group = (table.column(c).to_numpy() for c in ("shingle", "id", "n", "left", "grp"))
     sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(-1, 8)
@@ -139,7 +140,7 @@ def _candidates(table: pa.Table, leaders: bool) -> pa.Table:
     pairs = [np.zeros((0, 2), np.int64)]
 
     def compare(i: np.ndarray, j: np.ndarray) -> None:
-        common = _least_common(n[i], n[j])
+        common = _least_common(n[i], n[j], percent)
         ok = (group[i] != group[j]) & (np.minimum(left[i], left[j]) >= common)
         i, j, common = i[ok], j[ok], common[ok]
         apart = np.bitwise_count(sketch[i] ^ sketch[j]).sum(axis=1, dtype=np.int64)
@@ -162,7 +163,7 @@ def _candidates(table: pa.Table, leaders: bool) -> pa.Table:
         here = here[here + step < len(order)]
         i, j = order[here], order[here + step]
         # sizes rise along a list, so once one is too large the rest of the list is skipped
-        near = (shingle[i] == shingle[j]) & (100 * n[i] >= PERCENT * n[j])
+        near = (shingle[i] == shingle[j]) & (100 * n[i] >= percent * n[j])
         here = here[near]
         compare(i[near], j[near])
         step += 1
@@ -170,14 +171,14 @@ def _candidates(table: pa.Table, leaders: bool) -> pa.Table:
     return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
 
-def _verify(batches):
+def _verify(batches, percent: int):
     for batch in batches:
         kept = []
         for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist(), strict=True):
             both = np.concatenate([_read(x), _read(y)])
             both.sort()
             common = int((both[1:] == both[:-1]).sum())
-            kept.append(100 * common >= PERCENT * (len(both) - common))
+            kept.append(100 * common >= percent * (len(both) - common))
         yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
 
@@ -203,7 +204,7 @@ def _meet(table: pa.Table) -> pa.Table:
     return table.select(["bucket", "slice"]).append_column("shared", pa.array(bits, pa.binary()))
 
 
-def partnered_sets(documents: DataFrame) -> DataFrame:
+def partnered_sets(documents: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """One row per document: set size ``n`` and, if it may have a partner, the set's ``id``.
 
     ``places`` and ``shingles`` are filled for one document per slice and set.
@@ -217,13 +218,13 @@ def partnered_sets(documents: DataFrame) -> DataFrame:
         return [s[:np.searchsorted(s, np.uint64(SAMPLED))] for s in sets]
 
     def deal(key: tuple, table: pa.Table) -> pa.Table:
-        drawn = sample(_sets_of(table))
+        drawn = sample(_sets_of(table, shingle))
         buckets, cuts, short = _cuts(np.unique(np.concatenate(drawn)), parts)
         return pa.table({"bucket": buckets, "slice": np.full(len(buckets), key[0].as_py(), np.int64), "keys": pa.array(
             [short[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())})
 
     def choose(table: pa.Table, answer: pa.Table) -> pa.Table:
-        sets = _sets_of(table)
+        sets = _sets_of(table, shingle)
         drawn = sample(sets)
         flat = np.concatenate(drawn) if drawn else np.zeros(0, np.uint64)
         keys, inverse, counts = np.unique(flat, return_inverse=True, return_counts=True)
@@ -236,12 +237,12 @@ def partnered_sets(documents: DataFrame) -> DataFrame:
         rows, seen = [], set()
         for doc, s, d, end in zip(table.column("doc_id").to_pylist(), sets, drawn, ends, strict=True):
             lone = int(missing[end] - missing[end - len(d)])
-            if not len(s) or lone > _most_missing(len(s)):
+            if not len(s) or lone > _most_missing(len(s), percent):
                 rows.append((doc, len(s), None, lone, None, None))
                 continue
             number = int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(), "little", signed=True)
             fresh = number not in seen
-            rows.append((doc, len(s), number, lone, _places(alone[end - len(d):end], len(s)).tobytes() if fresh else None,
+            rows.append((doc, len(s), number, lone, _places(alone[end - len(d):end], len(s), percent).tobytes() if fresh else None,
                          _stored(s) if fresh else None))
             seen.add(number)
         columns = list(zip(*rows, strict=True)) or [()] * 6
@@ -253,9 +254,11 @@ def partnered_sets(documents: DataFrame) -> DataFrame:
     return slices.cogroup(shared.groupBy("slice")).applyInArrow(choose, SETS)
 
 
-def similar_groups(documents: DataFrame) -> DataFrame:
+def similar_groups(documents: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """One row per document (doc_id, text): ``n_shingles`` and ``component_id``.
 
+    Documents link if their sets of runs of ``shingle`` words are ``percent``
+    similar.
     The component is the smallest doc_id that links lead to, the document's
     own included.  Upper case A to Z counts as lower case; words are what
     ASCII white space separates.  NULL, empty and blank texts have no shingles
@@ -264,7 +267,7 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     stored = run_folder(spark, "sets")
-    partnered_sets(documents).write.parquet(stored)
+    partnered_sets(documents, shingle, percent).write.parquet(stored)
     sets = spark.read.schema(SETS).parquet(stored)
     full = sets.where("shingles is not null").select("id", "n", "lone", "places", "shingles")
     buckets = max(16, full.count() // 200)
@@ -279,13 +282,14 @@ def similar_groups(documents: DataFrame) -> DataFrame:
         index = (index if groups is None else index.join(groups, "id", "left")).withColumn("grp", grp)
         first = groups is None
         found = run_folder(spark, "candidates")
-        index.groupBy("bucket").applyInArrow(lambda t: _candidates(t, first), _PAIRS).distinct().write.parquet(found)
+        index.groupBy("bucket").applyInArrow(lambda t: _candidates(t, first, percent), _PAIRS).distinct().write.parquet(found)
         # read back, so that Spark knows their size when it plans the joins
         pairs = spark.read.schema(_PAIRS).parquet(found)
         paired = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
         met = full.select("id", "shingles").join(paired, "id", "left_semi").dropDuplicates(["id"])
         x, y = met.toDF("a", "x"), met.toDF("b", "y")
-        return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(_verify, _PAIRS).checkpoint()
+        return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(
+            lambda batches: _verify(batches, percent), _PAIRS).checkpoint()
 
     near = links(None)
     known = run_folder(spark, "groups")
