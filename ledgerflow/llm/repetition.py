@@ -21,8 +21,11 @@ MIN_WORDS = 10          # fewer words are not judged
 WINDOW = 5              # words of a window for the share of repeated windows
 MAX_WINDOW_PERCENT = 20
 MIN_REPEAT = 10         # words from which a repeated run counts as copied rather than as a turn of phrase
-MAX_REPEAT_SHARE = 0.2  # of the text's characters
-MAX_REPEAT = 100        # words
+# Both limits are stricter than the one on windows.  A tenth of the characters in repeated runs of ten words is the
+# limit of Rae et al. (2021, "Scaling Language Models").  50 words are several sentences on end, which a writer does
+# not say twice; they are too small a part of a long text for any share to show.
+MAX_REPEAT_SHARE = 0.1  # of the text's characters
+MAX_REPEAT = 50         # words
 
 SCHEMA = ("doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
           "base_failed boolean, kept boolean, repeat_share double, longest_repeat long")
