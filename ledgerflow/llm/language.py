@@ -41,11 +41,17 @@ def _letters() -> np.ndarray:
 
 
 def trigram_counts(texts: list[str]) -> np.ndarray:
-    """Counts of hashed trigrams, one row per text; what stands between words counts as one blank."""
-    joined = "\0\0".join([*texts, ""])
+    """Counts of hashed trigrams, one row per text; what stands between words counts as one blank.
+
+    Every text has a blank of its own before it, so each letter is the middle
+    of one trigram, and only texts without a letter have none.
+    """
+    joined = "\0".join(["", *texts, ""])
     codes = _letters()[np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)]
-    owner = np.repeat(np.arange(len(texts)), [len(t) + 2 for t in texts])
+    sizes = np.array([len(t) + 1 for t in texts], np.int64)
+    owner = np.repeat(np.arange(len(texts) + 1), np.r_[sizes, 1])
     keep = (codes > 0) | np.r_[True, codes[:-1] > 0]
+    keep[np.cumsum(sizes) - sizes] = True
     codes, owner = codes[keep], owner[keep]
     if len(codes) < 3:
         return np.zeros((len(texts), DIMENSIONS), np.float32)
