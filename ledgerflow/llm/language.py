@@ -12,13 +12,14 @@ farther away than labelled texts of its length ever are.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerflow.llm.texts import slices
 
@@ -31,7 +32,7 @@ UNKNOWN = "und"
 REACH = 0.3
 
 MODEL_SCHEMA = "lang string, centroid array<float>"
-SCHEMA = "doc_id long, lang_pred string, score double, rejected boolean"
+VERDICT = "lang_pred string, score double, rejected boolean"
 
 
 @functools.cache
@@ -115,20 +116,22 @@ def learn_languages(labelled: DataFrame) -> list[tuple[str | None, np.ndarray]]:
     """
     known = labelled.where("lang is not null and lang != '' and text is not null").select("doc_id", "text", "lang")
     many = known.groupBy("lang").agg(F.count("*").alias("n"))
-    draw = F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
+    # by the text too: rows may share an id or have none
+    draw = F.pmod(F.xxhash64(F.lit(1), "doc_id", "text"), F.lit(1 << 30)) / float(1 << 30)
     # one row per language: small enough for every task, so only the drawn texts are shuffled
     sample = known.join(F.broadcast(many), "lang").where(draw < SAMPLE / F.col("n")).select("text", "lang")
     model = sample.groupBy().applyInPandas(_learn, MODEL_SCHEMA).collect()
     return [(r.lang, np.array(r.centroid, np.float32)) for r in model]
 
 
-def predict_languages(documents: DataFrame, model: list[tuple[str | None, np.ndarray]]) -> DataFrame:
-    """One row per document (doc_id, text) with ``lang_pred``, the cosine as ``score``, and ``rejected``.
+def predict_languages(documents: DataFrame, model: list[tuple[str | None, np.ndarray]],
+                      carried: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """One row per document (``text``) with ``lang_pred``, the cosine as ``score``, and ``rejected``.
 
     Texts that are NULL or have no letter, and all texts under an empty model,
     are ``und`` with score 0 and rejected.  Between equally close languages
-    the first in order wins; repeated rows are judged one by one; other
-    columns are ignored.
+    the first in order wins; repeated rows are judged one by one.  The
+    ``carried`` columns come along, others are ignored.
     """
     centres = [(lang, c) for lang, c in model if lang]
     names = [lang for lang, _ in centres]
@@ -144,12 +147,12 @@ def predict_languages(documents: DataFrame, model: list[tuple[str | None, np.nda
             best, score = np.argmax(cosines, axis=1), np.clip(cosines.max(axis=1), 0, 1).astype(float)
             known = (n > 0) & bool(names)
             far = ~known | (score < REACH / np.sqrt(1 + spread / np.maximum(n, 1)))
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array([names[b] if k else UNKNOWN for b, k in zip(best, known, strict=True)],
-                                                 pa.string()),
-                 pa.array(np.where(known, score, 0.0)), pa.array(far)], [x.split()[0] for x in SCHEMA.split(", ")])
+            langs = pa.array([names[b] if k else UNKNOWN for b, k in zip(best, known, strict=True)], pa.string())
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in carried), langs,
+                                              pa.array(np.where(known, score, 0.0)), pa.array(far)], schema.names)
 
-    return documents.select("doc_id", "text").mapInArrow(judge, SCHEMA)
+    schema = StructType([*documents.select(*carried).schema, *StructType.fromDDL(VERDICT)])
+    return documents.select(*dict.fromkeys([*carried, "text"])).mapInArrow(judge, schema)
 
 
 def held_out(key: str = "doc_id") -> Column:
