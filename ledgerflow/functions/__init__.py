@@ -5,6 +5,7 @@ from ledgerflow.functions.lookups import SERVICE_NAMES, V4_USAGE_SERVICES, WALLE
 from ledgerflow.functions.timekeys import (
     LOCAL_TZ,
     cycle_date,
+    cycle_month,
     cycle_of,
     date_id,
     lookback_cursor,
@@ -17,7 +18,7 @@ from ledgerflow.functions.timekeys import (
 )
 
 __all__ = [
-    "LOCAL_TZ", "SERVICE_NAMES", "V4_USAGE_SERVICES", "WALLET_NAMES", "code_digits", "cycle_date",
+    "LOCAL_TZ", "SERVICE_NAMES", "V4_USAGE_SERVICES", "WALLET_NAMES", "code_digits", "cycle_date", "cycle_month",
     "cycle_of", "date_id", "lookback_cursor", "lookup", "month_key", "month_start_utc",
     "parse_utc_instant", "shift_month", "surrogate_key", "to_local", "to_utc",
 ]

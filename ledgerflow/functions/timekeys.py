@@ -75,6 +75,12 @@ def cycle_date(cycle: Column | str) -> Column:
     return _parse_or_fail(c, F.try_to_date(c, "dd-MM-yyyy"), "billing cycle")
 
 
+def cycle_month(cycle: Column | str) -> Column:
+    """The ``yyyy-MM`` month of a ``01-MM-yyyy`` cycle; NULL for any other text."""
+    c = _col(cycle)
+    return F.when(c.rlike(r"^01-(0[1-9]|1[0-2])-[0-9]{4}\z"), F.concat(F.substring(c, 7, 4), F.lit("-"), F.substring(c, 4, 2)))
+
+
 def month_date(month: Column | str) -> Column:
     """First day of a ``yyyy-MM`` month; malformed text is an error."""
     m = _col(month)

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from ledgerflow.functions.timekeys import date_id, lookback_cursor, month_key, month_start_utc, to_local
 from ledgerflow.operators import accounting as acc
-from ledgerflow.operators import insights, quality
+from ledgerflow.operators import insights, quality, receivables
 from ledgerflow.plans.models import BillingModels
 from ledgerflow.sources.tables import SourceTables
 
 # Month-end snapshot instant used by default: local midnight starting 2025-01.
 DEFAULT_SNAPSHOT_AS_OF = "2024-12-31 17:00:00"
+# Local date on which receivables are aged by default.
+DEFAULT_AGING_DAY = "2025-01-01"
 
 
 def _models(spark: SparkSession, source_dir: str) -> BillingModels:
@@ -106,3 +107,15 @@ def reconciliation_counts(spark: SparkSession, source_dir: str) -> DataFrame:
                                          quality.reconcile_details(st, m.topups, m.charges))
 
 
+
+
+def prepaid_liability(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_SNAPSHOT_AS_OF) -> DataFrame:
+    """Top-ups not yet used up at ``as_of``."""
+    m = _models(spark, source_dir)
+    return receivables.prepaid_liability(m.ledger, m.t["accounts"], as_of)
+
+
+def receivables_aging(spark: SparkSession, source_dir: str, day: str = DEFAULT_AGING_DAY) -> DataFrame:
+    """Open invoices of every account by how late they are on ``day``."""
+    t = SourceTables(spark, source_dir)
+    return receivables.receivables_aging(t["invoices"], t["accounts"], day)

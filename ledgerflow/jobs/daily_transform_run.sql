@@ -1,99 +1,2 @@
-WITH v4_rollup AS (
-  SELECT i.billing_cycle, i.account_id, l.product_name AS service_type, i.id AS invoice_id, i.status, i.is_trial,
-         CAST(sum(l.subtotal) AS DECIMAL(38,2)) AS subtotal, CAST(sum(l.total) AS DECIMAL(38,2)) AS total
-  FROM invoices i
-  JOIN invoice_invoice_line b ON b.invoice_id = i.id
-  JOIN invoice_lines l ON l.id = b.invoice_line_id
-  WHERE i.billing_version LIKE '4%' AND i.billing_cycle IS NOT NULL
-    AND CAST(strptime(i.billing_cycle, '%d-%m-%Y') AS DATE) >= DATE '2023-02-01'
-  GROUP BY i.billing_cycle, i.account_id, l.product_name, i.id, i.status, i.is_trial
-), v4_invoices AS (
-  SELECT * FROM v4_rollup
-  WHERE billing_cycle IS NOT NULL AND billing_cycle <> '' AND account_id IS NOT NULL
-    AND service_type IS NOT NULL AND service_type <> '' AND invoice_id IS NOT NULL
-), v3 AS (
-  SELECT billing_cycle, account_id, service_type,
-    CAST(0 AS DECIMAL(38,2)) AS usage_open,
-    CAST(sum(CASE WHEN status = 'open' THEN total ELSE 0 END) AS DECIMAL(38,2)) AS total_open,
-    CAST(sum(CASE WHEN status = 'paid' THEN total ELSE 0 END) AS DECIMAL(38,2)) AS total_paid,
-    CAST(sum(subtotal) AS DECIMAL(38,2)) AS subtotal,
-    CAST(sum(total) AS DECIMAL(38,2)) AS total,
-    CAST(sum(subtotal) - sum(total) AS DECIMAL(38,2)) AS discount
-  FROM invoices
-  WHERE status IN ('open', 'paid') AND is_trial IS NOT TRUE AND (billing_version LIKE '3%' OR billing_version IS NULL)
-  GROUP BY billing_cycle, account_id, service_type
-),
-services(service_id, name) AS (VALUES (1, 'cloud_server'), (2, 'dbaas'), (3, 'container_registry'),
-  (4, 'kubernetes_engine'), (5, 'api_gateway'), (6, 'ddos'), (7, 'vod'), (8, 'kas'), (9, 'app_engine'),
-  (10, 'lms'), (11, 'traffic_manager')),
-ubills AS (
-  SELECT b.id, b.billing_cycle, b.account_id, s.name AS service_type, b.total
-  FROM bills b JOIN services s ON s.service_id = b.service_id
-  WHERE b.bill_type = 'usage' AND b.status IN ('active', 'closed')
-),
-bill_side AS (
-  SELECT billing_cycle, account_id, service_type, sum(total) AS bill_total FROM ubills
-  GROUP BY billing_cycle, account_id, service_type
-),
-line_side AS (
-  SELECT u.billing_cycle, u.account_id, u.service_type, sum(l.subtotal) AS ls, sum(l.total) AS lt
-  FROM ubills u JOIN bill_lines l ON l.bill_id = u.id
-  GROUP BY u.billing_cycle, u.account_id, u.service_type
-),
-inv_side AS (
-  SELECT billing_cycle, account_id, service_type,
-    sum(CASE WHEN status = 'open' THEN total END) AS open_amt,
-    sum(CASE WHEN status = 'paid' THEN total END) AS paid_amt
-  FROM v4_invoices WHERE status IN ('open', 'paid') AND is_trial IS NOT TRUE
-  GROUP BY billing_cycle, account_id, service_type
-),
-v4 AS (
-  SELECT b.billing_cycle, b.account_id, b.service_type,
-    CAST(coalesce(b.bill_total, 0) - coalesce(i.open_amt, 0) AS DECIMAL(38,2)) AS usage_open,
-    CAST(coalesce(i.open_amt, 0) AS DECIMAL(38,2)) AS total_open,
-    CAST(coalesce(i.paid_amt, 0) AS DECIMAL(38,2)) AS total_paid,
-    CAST(coalesce(l.ls, 0) AS DECIMAL(38,2)) AS subtotal,
-    CAST(coalesce(l.lt, 0) AS DECIMAL(38,2)) AS total,
-    CAST(coalesce(l.ls, 0) - coalesce(l.lt, 0) AS DECIMAL(38,2)) AS discount
-  FROM bill_side b
-  LEFT JOIN line_side l ON l.billing_cycle IS NOT DISTINCT FROM b.billing_cycle
-       AND l.account_id IS NOT DISTINCT FROM b.account_id AND l.service_type IS NOT DISTINCT FROM b.service_type
-  LEFT JOIN inv_side i ON i.billing_cycle = b.billing_cycle AND i.account_id = b.account_id
-       AND i.service_type = b.service_type
-),
-usages AS (
-  SELECT billing_cycle, account_id, service_type,
-    CAST(sum(usage_open) AS DECIMAL(38,2)) AS usage_open, CAST(sum(total_open) AS DECIMAL(38,2)) AS total_open,
-    CAST(sum(total_paid) AS DECIMAL(38,2)) AS total_paid, CAST(sum(subtotal) AS DECIMAL(38,2)) AS subtotal,
-    CAST(sum(total) AS DECIMAL(38,2)) AS total, CAST(sum(discount) AS DECIMAL(38,2)) AS discount
-  FROM (SELECT * FROM v3 UNION ALL SELECT * FROM v4) u
-  GROUP BY billing_cycle, account_id, service_type
-), first_cycle AS (
-  SELECT account_id, coalesce(billing_cycle, '01-' || strftime(_created + INTERVAL 7 HOUR, '%m-%Y')) AS first_cycle
-  FROM (
-    SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY _created NULLS LAST, id) AS rn
-    FROM invoices
-    WHERE status IN ('open', 'paid') AND is_trial IS NOT TRUE AND account_id IS NOT NULL
-  ) WHERE rn = 1
-),
-sale_accounts AS (
-  SELECT a.id, a.email, a.tenant_id, a.payment_type, f.first_cycle, a.is_test
-  FROM accounts a LEFT JOIN first_cycle f ON f.account_id = a.id
-), customers AS (
-  SELECT md5(concat_ws('-',
-           coalesce(CAST(id AS VARCHAR), '_dbt_utils_surrogate_key_null_'),
-           coalesce(email, '_dbt_utils_surrogate_key_null_'),
-           coalesce(customer_code, '_dbt_utils_surrogate_key_null_'),
-           coalesce(sale, '_dbt_utils_surrogate_key_null_'),
-           coalesce(sale_team, '_dbt_utils_surrogate_key_null_'))) AS customer_key,
-         id, email, customer_code, customer_type, sale, sale_team, is_test,
-         TIMESTAMP '2025-01-01 00:00:00' AS valid_from, CAST(NULL AS TIMESTAMP) AS valid_to
-  FROM crm_customers
-  WHERE email IS NOT NULL
-    AND email IN (SELECT email FROM crm_customers WHERE email IS NOT NULL GROUP BY email HAVING count(*) = 1)
-)
-SELECT s.email, s.payment_type, '' AS type, u.billing_cycle, u.service_type, u.usage_open, u.total_open,
-       u.total_paid, u.subtotal, u.total, u.discount, s.first_cycle, c.sale AS sale_name, c.customer_type,
-       c.sale_team, c.is_test
-FROM usages u JOIN sale_accounts s ON s.id = u.account_id AND s.is_test IS NOT TRUE
-LEFT JOIN customers c ON c.email = s.email
+-- the daily run returns the revenue report as written
+{{report_revenue}}

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.keys import surrogate_key as surrogate_key_of
-from ledgerflow.functions.timekeys import cycle_date, to_local
-from ledgerflow.operators import calendars, insights, sales
+from ledgerflow.functions.timekeys import cycle_month, to_local
+from ledgerflow.operators import calendars, insights, revenue, sales
 from ledgerflow.plans.models import BillingModels
 from ledgerflow.sources.tables import SourceTables
 
@@ -22,9 +22,12 @@ def _models(spark: SparkSession, source_dir: str) -> BillingModels:
 
 
 def billing_cycle_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every month between the earliest and latest one billed or booked, with its neighbours."""
+    """Every month between the earliest and latest one billed or booked, with its neighbours.
+
+    Text that is no cycle is skipped.
+    """
     t = SourceTables(spark, source_dir)
-    billed = [t[name].select(cycle_date(F.col("billing_cycle")).alias("d")) for name in ("invoices", "bills")]
+    billed = [t[name].select(F.to_date(cycle_month("billing_cycle"), "yyyy-MM").alias("d")) for name in ("invoices", "bills")]
     booked = [t[name].select(F.to_date(to_local("_created")).alias("d")) for name in ("invoices", "balance_adjustments")]
     return calendars.observed_cycle_calendar(reduce(DataFrame.unionAll, billed + booked))
 
@@ -118,3 +121,15 @@ def shared_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
     shared_dir(spark)
     return insights.shared_identity_groups(SourceTables(spark, source_dir)["accounts"])
+
+
+def revenue_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue from month to month: won, grown, shrunk and lost."""
+    m = _models(spark, source_dir)
+    return revenue.revenue_bridge(m.usages, m.t["accounts"])
+
+
+def crm_account_matching(spark: SparkSession, source_dir: str) -> DataFrame:
+    """CRM customers of every account, regardless of the case and padding of its email."""
+    t = SourceTables(spark, source_dir)
+    return revenue.crm_account_matching(t["accounts"], t["crm_customers"])

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.timekeys import instant
@@ -90,11 +90,15 @@ def merge_latest(state: DataFrame, changes: DataFrame, keys, order_col: str,
 
 
 def incremental_merge(existing: DataFrame | None, fresh: DataFrame, unique_key) -> DataFrame:
-    """Rows of ``fresh`` replace rows of ``existing`` with the same key; other rows stay."""
+    """Rows of ``fresh`` replace all rows of ``existing`` with the same key; other rows stay.
+
+    Repeats of a key in ``fresh`` all stay.  A NULL key equals no other, so
+    rows with one stay from both sides.
+    """
     keys = _as_list(unique_key)
     if existing is None:
         return fresh
-    kept = existing.join(fresh.select(*keys), _null_safe_on(existing, fresh, keys), "left_anti")
+    kept = existing.join(fresh.select(*keys).distinct(), keys, "left_anti")
     return kept.select(*fresh.columns).unionByName(fresh)
 
 
@@ -107,8 +111,10 @@ def scd2_snapshot(history: DataFrame | None, current: DataFrame, key, check_cols
     inserted open from ``as_of``; a key whose open version differs in a check
     column (NULL equals NULL) has that version closed at ``as_of`` and the new
     row opened; unchanged keys and keys missing from ``current`` are left
-    alone; closed versions never change.  One join of open versions with the
-    current rows does all of it.
+    alone; closed versions never change.  If a damaged history holds several
+    open versions of a current key, the latest is compared and the others are
+    closed, so a run leaves at most one open.  One join of open versions with
+    the current rows does all of it.
     """
     keys = _as_list(key)
     at = instant(as_of)
@@ -119,7 +125,9 @@ def scd2_snapshot(history: DataFrame | None, current: DataFrame, key, check_cols
     history = history.select(*all_cols)
     closed = history.where(F.col(valid_to).isNotNull())
     open_h = history.where(F.col(valid_to).isNull())
-    h = open_h.select(*[F.col(k).alias(f"_hk_{k}") for k in keys], F.struct(*all_cols).alias("_h"))
+    # ranked by the key the join shuffles on anyway
+    latest = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(valid_from), *check_cols)) == 1
+    h = open_h.select(*[F.col(k).alias(f"_hk_{k}") for k in keys], F.struct(*all_cols).alias("_h"), latest.alias("_latest"))
     types = dict(history.dtypes)
     r = current.select(*[F.col(k).alias(f"_rk_{k}") for k in keys],
                        F.struct(*[F.col(c).cast(types[c]).alias(c) for c in data_cols], at.alias(valid_from),
@@ -127,10 +135,10 @@ def scd2_snapshot(history: DataFrame | None, current: DataFrame, key, check_cols
     on = reduce(lambda a, b: a & b, [h[f"_hk_{k}"] == r[f"_rk_{k}"] for k in keys])
     j = h.join(r, on, "full")
     same = reduce(lambda a, b: a & b, [F.col(f"_h.{c}").eqNullSafe(F.col(f"_r.{c}")) for c in check_cols])
-    changed = F.col("_h").isNotNull() & F.col("_r").isNotNull() & ~same
+    changed = F.col("_h").isNotNull() & F.col("_r").isNotNull() & ~(same & F.col("_latest"))
     h_version = F.when(F.col("_h").isNotNull(),
                        F.col("_h").withField(valid_to, F.when(changed, at).otherwise(F.col(f"_h.{valid_to}"))))
-    r_version = F.when(F.col("_r").isNotNull() & (F.col("_h").isNull() | changed), F.col("_r"))
+    r_version = F.when(F.col("_r").isNotNull() & (F.col("_h").isNull() | (changed & F.col("_latest"))), F.col("_r"))
     versions = (j.select(F.explode(F.array(h_version, r_version)).alias("_v"))
                 .where(F.col("_v").isNotNull()).select("_v.*"))
     return closed.unionByName(versions)

@@ -56,3 +56,20 @@ def salted_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, sp
                                          .otherwise(F.array(F.lit(0).cast("long"))))).drop("_hot_key", "_hot")
     on = (f[fact_key] == d[dim_key]) & (f["_fsalt"] == d["_dsalt"])
     return f.join(d, on, how).drop("_fsalt", "_dsalt")
+
+
+def version_in_force(facts: DataFrame, history: DataFrame, key: str, at: str, columns: list[str],
+                     valid_from: str = "valid_from", valid_to: str = "valid_to") -> DataFrame:
+    """``facts`` with ``columns`` of the version of their ``key`` that was in force at the time ``at``.
+
+    A version holds from ``valid_from`` until before ``valid_to``, or on if
+    that is NULL.  If several were in force, the latest counts, so no fact is
+    repeated; facts without one, or with a NULL key or time, get NULLs.  Only
+    distinct keys and times meet the history, however many facts share them.
+    """
+    versions = history.select(F.col(key).alias("_key"), F.col(valid_to).alias("_to"), F.struct(
+        F.col(valid_from).alias("_from"), *columns).alias("_version"))
+    began = (F.col("_version._from") <= F.col(at)) & (F.col("_to").isNull() | (F.col("_to") > F.col(at)))
+    found = (facts.select(key, at).distinct().join(versions, (F.col(key) == F.col("_key")) & began)
+             .groupBy(key, at).agg(F.max("_version").alias("_version")))
+    return facts.join(found, [key, at], "left").select(*facts.columns, *[F.col(f"_version.{c}").alias(c) for c in columns])

@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 
 from ledgerflow.functions.keys import surrogate_key
 from ledgerflow.functions.lookups import SERVICE_NAMES, V4_USAGE_SERVICES, lookup
-from ledgerflow.functions.timekeys import LOCAL_TZ, cycle_date, cycle_of, to_local
+from ledgerflow.functions.timekeys import LOCAL_TZ, cycle_month, cycle_of, to_local
 from ledgerflow.operators.changes import scd2_snapshot
 from ledgerflow.operators.joins import salted_join
 from ledgerflow.schemas import TOTAL, V4_INVOICE_KEY
@@ -168,11 +168,10 @@ def fact_usages(v3: DataFrame, v4: DataFrame) -> DataFrame:
 def fact_growth(usages: DataFrame) -> DataFrame:
     """Change in total and subtotal from the previous observed cycle per (account, service).
 
-    Any well-formed cycle counts; rows without one drop out.  The window
-    partitions hold one row per cycle of one series.
+    Any ``01-MM-yyyy`` cycle counts; rows with another or none drop out.  The
+    window partitions hold one row per cycle of one series.
     """
-    j = usages.where(F.col("billing_cycle").isNotNull()).withColumn(
-        "billing_month", F.date_format(cycle_date("billing_cycle"), "yyyy-MM"))
+    j = usages.withColumn("billing_month", cycle_month("billing_cycle")).where("billing_month is not null")
     w = Window.partitionBy("account_id", "service_type").orderBy("billing_month")
     prev_t = F.lag("total", 1, 0).over(w).cast(TOTAL)
     prev_s = F.lag("subtotal", 1, 0).over(w).cast(TOTAL)
