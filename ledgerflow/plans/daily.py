@@ -21,6 +21,9 @@ from ledgerflow.session import run_folder
 from ledgerflow.sources.store import Bookmarks, TableStore
 from ledgerflow.sources.tables import SourceTables
 
+# Keys that share a bucket of a replicated table: some hundred megabytes of rows.
+IDS_PER_BUCKET = 2_000_000
+
 # Models written by the daily run, in dependency order: (model property, table name).
 DAILY_TABLES: tuple[tuple[str, str], ...] = (
     ("customer_history", "customer_history"),
@@ -82,23 +85,30 @@ def _copied(changes: DataFrame, name: str) -> DataFrame:
 
 def replicate_table(spark: SparkSession, source: DataFrame, store: TableStore, name: str, key: str = "id",
                     cursor: str = "_updated", default_bookmark: str | None = None,
-                    applied: dict[str, DataFrame] | None = None) -> DataFrame:
+                    applied: dict[str, DataFrame] | None = None, ids_per_bucket: int = IDS_PER_BUCKET) -> DataFrame:
     """One incremental load: upsert source rows changed since the bookmark, then advance it.
 
     The change set is the source rows with ``cursor`` at or after the
     bookmark (NULL never).  The new target version is written first; the
     bookmark moves to the change set's greatest cursor only after that write
     has committed, so a failed run repeats the same load.
+
+    Keys are whole numbers given out in order, so changes gather among the
+    latest.  The table is kept in buckets of ``ids_per_bucket`` keys, and only
+    those that hold a changed key are read and written.
     """
     marks = Bookmarks(store)
     bookmark = marks.get(name) or default_bookmark
     changes = source if bookmark is None else source.where(F.col(cursor) >= instant(bookmark))
     changes = _copied(changes.where(F.col(cursor).isNotNull()), name)
-    prior = store.read(name)
+    bucket = F.coalesce(F.floor(F.col(key) / ids_per_bucket), F.lit(0)).alias("key_bucket")
+    # one number per bucket, of which a change set touches few
+    touched = [r[0] for r in changes.select(bucket).distinct().collect()]
+    prior = store.table(name).read_buckets(touched)
     target = prior if prior is not None else source.limit(0)
     marked = changes.withColumn("deleted_at", F.lit(None).cast("timestamp_ntz"))
     new = upsert_with_deletes(target, marked, key, cursor)
-    store.write(name, new)
+    store.write(name, new.select("*", bucket), buckets=("key_bucket", touched))
     nxt = changes.agg(F.max(cursor)).first()[0]
     marks.set(name, nxt if nxt is not None else bookmark)
     if applied is not None:

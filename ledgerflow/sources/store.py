@@ -5,7 +5,8 @@ is read, so each write of a table lands in a new data folder and becomes
 visible only when a small commit file naming it is created.  Readers take the
 newest commit, so they only ever see complete versions; a failed write leaves
 an unreferenced folder and the previous version readable.  Append commits
-name the earlier folders plus the new one.
+name the earlier folders plus the new one; a table kept in buckets names a
+folder per bucket, so a load writes only the buckets it touches.
 
 Commit files are created through the Hadoop file system API, so the same code
 works on local disk, HDFS or an object store.
@@ -109,7 +110,7 @@ class VersionedTable:
     def exists(self) -> bool:
         return bool(self.versions())
 
-    def last_batch(self, stream: str) -> int | None:
+    def last_batch(self, stream: str) -> int | str | None:
         """The last batch of ``stream`` that was committed; every commit carries those of all streams."""
         return (self.commit_info() or {}).get("streams", {}).get(stream)
 
@@ -119,7 +120,20 @@ class VersionedTable:
         if info is None:
             return None
         schema = T.StructType.fromJson(json.loads(info["schema"]))
-        paths = [f"{self.root}/data/{part}" for part in info["parts"]]
+        return self._read(schema, info["parts"], info)
+
+    def read_buckets(self, buckets: list[int]) -> DataFrame | None:
+        """The rows of some buckets; all rows of a table that is not kept in buckets."""
+        info = self.commit_info()
+        if info is None or "buckets" not in info:
+            return self.read()
+        schema = T.StructType.fromJson(json.loads(info["schema"]))
+        return self._read(schema, [info["buckets"][str(b)] for b in buckets if str(b) in info["buckets"]], info)
+
+    def _read(self, schema: T.StructType, parts: list[str], info: dict) -> DataFrame:
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        paths = [f"{self.root}/data/{part}" for part in parts]
         if not info.get("partition_by"):
             return self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
         frames = [self.spark.read.schema(schema).parquet(p) for p in paths]
@@ -129,13 +143,14 @@ class VersionedTable:
         return df.select(*schema.fieldNames())
 
     def write(self, df: DataFrame, mode: str = "overwrite", partition_by: list[str] | None = None,
-              batch: tuple[str, int] | None = None) -> int:
+              batch: tuple[str, int | str] | None = None, buckets: tuple[str, list[int]] | None = None) -> int:
         """Write ``df`` as the next version and return its number.
 
         An append must have the table's columns and types.  If another writer
         commits meanwhile, an append goes on top of that version and an
         overwrite fails.  ``batch`` (stream, number) is recorded for
-        ``last_batch``.
+        ``last_batch``.  With ``buckets`` (column of whole numbers, which is
+        not stored, and those replaced) the other buckets keep their files.
         """
         if mode not in ("overwrite", "append"):
             raise ValueError(f"unknown mode {mode!r}")
@@ -145,6 +160,9 @@ class VersionedTable:
             if {f.name: f.dataType for f in stored} != {f.name: f.dataType for f in df.schema}:
                 raise ValueError(f"cannot append {df.schema.simpleString()} to {stored.simpleString()}")
         part = uuid.uuid4().hex
+        schema, by = df.schema, partition_by
+        if buckets:
+            partition_by, schema = [buckets[0]], df.drop(buckets[0]).schema
         if partition_by:
             # gather each partition value's rows into few tasks (adaptive execution
             # splits large values into advisory-sized pieces), so the file count
@@ -154,16 +172,21 @@ class VersionedTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.root}/data/{part}")
+        partition_by, more = by, {}
+        if buckets:
+            kept = {b: p for b, p in (prev or {}).get("buckets", {}).items() if int(b) not in set(buckets[1])}
+            folders = [n for n in self._fs.list_names("data", part) if n.startswith(f"{buckets[0]}=")]
+            more = {"buckets": kept | {n.split("=")[1]: f"{part}/{n}" for n in folders}}
         while True:
-            parts, schema = [part], df.schema
+            parts = list(more["buckets"].values()) if buckets else [part]
             if mode == "append" and prev is not None:
-                parts = prev["parts"] + [part]
+                parts = prev["parts"] + parts
                 schema = T.StructType.fromJson(json.loads(prev["schema"]))
             version = prev["version"] + 1 if prev else 1
             partitioned = bool(partition_by) or bool(prev and mode == "append" and prev.get("partition_by"))
             info = {"version": version, "parts": parts, "schema": schema.json(), "mode": mode,
                     "streams": (prev or {}).get("streams", {}) | (dict([batch]) if batch else {}),
-                    "partition_by": list(partition_by or (prev or {}).get("partition_by") or []) if partitioned else []}
+                    "partition_by": list(partition_by or (prev or {}).get("partition_by") or []) if partitioned else [], **more}
             if self._fs.create_exclusive(json.dumps(info), "_commits", f"{version:09d}.json"):
                 return version
             if mode == "overwrite":
@@ -180,22 +203,39 @@ def stream_id(spark: SparkSession, checkpoint: str) -> str:
 
 
 class TableStore:
-    """A folder of versioned tables."""
+    """A folder of versioned tables.
 
-    def __init__(self, spark: SparkSession, root: str):
+    A store opened for a ``run`` records the run with every table written.
+    Opened again for the same run, after a failure, it leaves tables alone
+    that the run has written already.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, run: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.run = run
 
     def table(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/{name}")
 
+    def __getitem__(self, name: str) -> DataFrame:
+        df = self.read(name)
+        if df is None:
+            raise KeyError(name)
+        return df
+
     def read(self, name: str) -> DataFrame | None:
         return self.table(name).read()
 
+    def written(self, name: str) -> bool:
+        """Whether this store's run has written the table."""
+        return self.run is not None and self.table(name).last_batch("run") == self.run
+
     def write(self, name: str, df: DataFrame, mode: str = "overwrite",
-              partition_by: list[str] | None = None) -> DataFrame:
+              partition_by: list[str] | None = None, buckets: tuple[str, list[int]] | None = None) -> DataFrame:
         t = self.table(name)
-        t.write(df, mode=mode, partition_by=partition_by)
+        if not self.written(name):
+            t.write(df, mode=mode, partition_by=partition_by, buckets=buckets, batch=("run", self.run) if self.run else None)
         return t.read()
 
 
