@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Wallet names by balance_type_id; other ids have no name.
@@ -33,3 +33,15 @@ def lookup(col: Column | str, mapping: Mapping, default=None) -> Column:
     if expr is None:
         return F.lit(default)
     return expr.otherwise(F.lit(default))
+
+
+def names_by_id(table: DataFrame, most: int = 10_000) -> dict[int, str]:
+    """The names in a small lookup table (id, name), for use as a mapping above.
+
+    Rows without an id or name give none; of an id with several names the
+    first in order counts.  A table of more than ``most`` rows is refused.
+    """
+    rows = table.where("id is not null and name is not null").select("id", "name").take(most + 1)
+    if len(rows) > most:
+        raise ValueError(f"a lookup table may have {most} rows")
+    return dict(sorted(((r["id"], r["name"]) for r in rows), reverse=True))

@@ -135,32 +135,33 @@ def live_balances(adjustments: DataFrame, as_of) -> DataFrame:
             .agg(F.sum(signed_amount()).cast(TOTAL).alias("amount"), F.max("_updated").alias("_updated")))
 
 
-def snapshot_rows(balances: DataFrame, as_of, tz: str = LOCAL_TZ) -> DataFrame:
+def snapshot_rows(balances: DataFrame, as_of, tz: str = LOCAL_TZ, names: dict[int, str] = WALLET_NAMES) -> DataFrame:
     """Month-end snapshot rows of live balances taken at ``as_of``.
 
-    Wallet 1 is primary and wallets 2 and 3 promotion (NULL when the account
-    has none); other types count in neither.  The key is the account id
+    The wallet named primary is one balance and all others with a name are the
+    promotion balance (NULL when the account has none); types without a name
+    count in neither.  The key is the account id
     followed by the local month of ``as_of``; ``month`` labels the month
     before it, taken after converting to local time.  Balances without an
     account have no key and are left out.
     """
     at = instant(as_of)
     current_month = month_key(to_local(at, tz))
-    t = F.col("balance_type_id")
+    wallet = lookup("balance_type_id", names)
     per_account = balances.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(
-        F.sum(F.when(t == 1, F.col("amount"))).cast(TOTAL).alias("primary_balance"),
-        F.sum(F.when(t.isin(2, 3), F.col("amount"))).cast(TOTAL).alias("promotion_balance"))
+        F.sum(F.when(wallet == "primary", F.col("amount"))).cast(TOTAL).alias("primary_balance"),
+        F.sum(F.when(wallet != "primary", F.col("amount"))).cast(TOTAL).alias("promotion_balance"))
     return per_account.select(
         F.concat(F.col("account_id").cast("string"), current_month).alias("balance_snapshot_id"),
         "account_id", shift_month(current_month, -1).alias("month"), "primary_balance", "promotion_balance")
 
 
-def monthly_balance_snapshot(balances: DataFrame, history: DataFrame | None, as_of,
-                             tz: str = LOCAL_TZ) -> DataFrame:
+def monthly_balance_snapshot(balances: DataFrame, history: DataFrame | None, as_of, tz: str = LOCAL_TZ,
+                             names: dict[int, str] = WALLET_NAMES) -> DataFrame:
     """History of month-end balances after adding the snapshot at ``as_of`` (type 2 on both amounts)."""
     from ledgerflow.operators.changes import scd2_snapshot
 
-    rows = snapshot_rows(balances, as_of, tz)
+    rows = snapshot_rows(balances, as_of, tz, names)
     hist = None
     if history is not None:
         hist = history.select("balance_snapshot_id", "account_id", "month",

@@ -44,15 +44,17 @@ DAILY_TABLES: tuple[tuple[str, str], ...] = (
 )
 
 
-def run_daily(spark: SparkSession, tables: SourceTables, store: TableStore, as_of: str,
-              v4_start: str = v4.DEFAULT_START_CYCLE) -> DataFrame:
+def run_daily(spark: SparkSession, tables: SourceTables | TableStore, store: TableStore, as_of: str,
+              v4_start: str = v4.DEFAULT_START_CYCLE, **names: dict[int, str]) -> DataFrame:
     """Run the daily chain into ``store`` and return the revenue report as written.
 
     The CRM history, v4_invoices and first cycles continue from the versions
     already in the store (a first run starts them empty).  ``as_of`` is the
     instant of this run, at which changed versions close and new ones open.
+    ``names`` are those of ``services`` and ``wallets`` where they differ from
+    the fixed ones.
     """
-    m = BillingModels(spark, tables, as_of=as_of, v4_start=v4_start, store=store,
+    m = BillingModels(spark, tables, as_of=as_of, v4_start=v4_start, store=store, **names,
                       customer_history=store.read("customer_history"),
                       v4_destination=store.read("v4_invoices"),
                       first_cycle_existing=store.read("dim_first_cycle"))
@@ -83,34 +85,43 @@ def _copied(changes: DataFrame, name: str) -> DataFrame:
     return changes.sparkSession.read.schema(changes.schema).parquet(folder)
 
 
-def replicate_table(spark: SparkSession, source: DataFrame, store: TableStore, name: str, key: str = "id",
-                    cursor: str = "_updated", default_bookmark: str | None = None,
-                    applied: dict[str, DataFrame] | None = None, ids_per_bucket: int = IDS_PER_BUCKET) -> DataFrame:
-    """One incremental load: upsert source rows changed since the bookmark, then advance it.
+def load_changes(spark: SparkSession, source: DataFrame, store: TableStore, name: str, bookmark, key: str = "id",
+                 cursor: str = "_updated", ids_per_bucket: int = IDS_PER_BUCKET) -> tuple[DataFrame, object]:
+    """Upsert source rows changed since ``bookmark`` into a stored table; returns them and the next bookmark.
 
     The change set is the source rows with ``cursor`` at or after the
-    bookmark (NULL never).  The new target version is written first; the
-    bookmark moves to the change set's greatest cursor only after that write
-    has committed, so a failed run repeats the same load.
+    bookmark (NULL never).
 
     Keys are whole numbers given out in order, so changes gather among the
     latest.  The table is kept in buckets of ``ids_per_bucket`` keys, and only
     those that hold a changed key are read and written.
     """
-    marks = Bookmarks(store)
-    bookmark = marks.get(name) or default_bookmark
     changes = source if bookmark is None else source.where(F.col(cursor) >= instant(bookmark))
     changes = _copied(changes.where(F.col(cursor).isNotNull()), name)
     bucket = F.coalesce(F.floor(F.col(key) / ids_per_bucket), F.lit(0)).alias("key_bucket")
-    # one number per bucket, of which a change set touches few
-    touched = [r[0] for r in changes.select(bucket).distinct().collect()]
+    # one row per bucket, of which a change set touches few
+    found = changes.groupBy(bucket).agg(F.max(cursor).alias("latest")).collect()
+    touched = [r["key_bucket"] for r in found]
     prior = store.table(name).read_buckets(touched)
     target = prior if prior is not None else source.limit(0)
     marked = changes.withColumn("deleted_at", F.lit(None).cast("timestamp_ntz"))
     new = upsert_with_deletes(target, marked, key, cursor)
     store.write(name, new.select("*", bucket), buckets=("key_bucket", touched))
-    nxt = changes.agg(F.max(cursor)).first()[0]
-    marks.set(name, nxt if nxt is not None else bookmark)
+    return changes, max((r["latest"] for r in found), default=bookmark)
+
+
+def replicate_table(spark: SparkSession, source: DataFrame, store: TableStore, name: str, key: str = "id",
+                    cursor: str = "_updated", default_bookmark: str | None = None,
+                    applied: dict[str, DataFrame] | None = None) -> DataFrame:
+    """One incremental load: upsert source rows changed since the stored bookmark, then advance it.
+
+    The new target version is written first; the bookmark moves to the change
+    set's greatest cursor only after that write has committed, so a failed run
+    repeats the same load.
+    """
+    marks = Bookmarks(store)
+    changes, reached = load_changes(spark, source, store, name, marks.get(name) or default_bookmark, key, cursor)
+    marks.set(name, reached)
     if applied is not None:
         applied[name] = changes
     return store.read(name)

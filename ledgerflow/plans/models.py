@@ -12,6 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerflow.functions.lookups import SERVICE_NAMES, WALLET_NAMES
 from ledgerflow.functions.timekeys import LOCAL_TZ
 from ledgerflow.operators import accounting as acc
 from ledgerflow.operators import sales
@@ -24,10 +25,11 @@ DEFAULT_AS_OF = "2025-01-01 00:00:00"
 
 
 class BillingModels:
-    def __init__(self, spark: SparkSession, tables: SourceTables, as_of: str = DEFAULT_AS_OF,
+    def __init__(self, spark: SparkSession, tables: SourceTables | TableStore, as_of: str = DEFAULT_AS_OF,
                  v4_start: str = v4.DEFAULT_START_CYCLE, tz: str = LOCAL_TZ, store: TableStore | None = None,
                  customer_history: DataFrame | None = None, v4_destination: DataFrame | None = None,
-                 first_cycle_existing: DataFrame | None = None):
+                 first_cycle_existing: DataFrame | None = None, services: dict[int, str] = SERVICE_NAMES,
+                 wallets: dict[int, str] = WALLET_NAMES):
         self.spark = spark
         self.t = tables
         self.as_of = as_of
@@ -37,6 +39,8 @@ class BillingModels:
         self._customer_history_in = customer_history
         self._v4_destination = v4_destination
         self._first_cycle_existing = first_cycle_existing
+        self.services = services
+        self.wallets = wallets
 
     def materialize(self, prop: str, table: str | None = None) -> DataFrame:
         """Write model ``prop`` as a table (when a store is set); later models read the written version."""
@@ -50,7 +54,7 @@ class BillingModels:
     # -- accounting ---------------------------------------------------------------
     @cached_property
     def ledger(self) -> DataFrame:
-        return acc.fact_balance_adjustments(self.t["balance_adjustments"], self.tz)
+        return acc.fact_balance_adjustments(self.t["balance_adjustments"], self.tz, self.wallets)
 
     @cached_property
     def invoices_dim(self) -> DataFrame:
@@ -131,7 +135,7 @@ class BillingModels:
 
     @cached_property
     def usages_v4(self) -> DataFrame:
-        return sales.usages_v4(self.t["bills"], self.t["bill_lines"], self.v4_invoices)
+        return sales.usages_v4(self.t["bills"], self.t["bill_lines"], self.v4_invoices, self.services)
 
     @cached_property
     def usages(self) -> DataFrame:
