@@ -213,11 +213,12 @@ def report_customer_balances(ledger: DataFrame, snapshots: DataFrame, accounts:
     snaps = (snapshots.where(F.col("valid_to").isNull()).groupBy("account_id", "month")
              .agg(F.max(F.struct("valid_from", "primary_balance", "promotion_balance")).alias("s"))
              .select("account_id", "month", "s.primary_balance", "s.promotion_balance"))
-    moves = monthly_movements(ledger)
     if since_month is not None:
         since = F.lit(since_month) if isinstance(since_month, str) else since_month
         snaps = snaps.where(since.isNull() | (F.col("month") >= shift_month(since, -1)))
-        moves = moves.where(since.isNull() | (F.col("month") >= since))
+        # on the ledger itself: stored by month, earlier months are not read
+        ledger = ledger.where(F.col("month") >= F.coalesce(since, F.lit("")))
+    moves = monthly_movements(ledger)
     lo = snaps.agg(F.min("month")).scalar()
     hi = snaps.agg(F.max("month")).scalar()
     moves = moves.where((F.col("month") > lo) & (F.col("month") <= hi))
@@ -265,9 +266,10 @@ def report_customer_balances_incremental(ledger: DataFrame, snapshots: DataFrame
 
 def restate_statement(ledger: DataFrame, snapshots: DataFrame, accounts: DataFrame, existing: DataFrame,
                       months: DataFrame) -> DataFrame:
-    """Recompute the statement months listed in ``months`` (column ``month``) and merge them in."""
+    """Recompute the statement months listed in ``months`` (column ``month``), and only those, and merge them in."""
     from ledgerflow.operators.changes import incremental_merge
 
-    fresh = report_customer_balances(ledger, snapshots, accounts)
-    fresh = fresh.join(months.select("month").distinct(), "month", "left_semi").select(*STATEMENT_COLUMNS)
+    # a ledger has few months, and of one stored by month only those listed are read
+    listed = F.broadcast(months.select("month").distinct())
+    fresh = report_customer_balances(ledger.join(listed, "month", "left_semi"), snapshots, accounts)
     return incremental_merge(existing.select(*STATEMENT_COLUMNS), fresh, "report_key")

@@ -62,7 +62,8 @@ def run_daily(spark: SparkSession, tables: SourceTables | TableStore, store: Tab
     store.write("v4_invoice_rejects", v4.rejected_rows(m.materialize("v4_split", "v4_invoice_split")))
     store.write("customer_quarantine", sales.quarantine_customers(tables["crm_customers"])[1])
     for prop, table in DAILY_TABLES:
-        m.materialize(prop, table)
+        # statements read the ledger from some month on
+        m.materialize(prop, table, partition_by=["month"] if prop == "ledger" else None)
     store.write("dim_accounts", acc.dim_accounts(tables["accounts"]))
     store.write("dim_payments", acc.dim_payments(tables["payments"]))
     store.write("report_customer_usages", acc.report_customer_usages(m.decreases))

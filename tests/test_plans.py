@@ -36,3 +36,33 @@ def test_top_accounts_limits_groups_before_the_shuffle(spark, sf0001):
 
     text = sales.top_accounts_by_revenue(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in text
+
+
+def test_statements_read_only_the_months_they_need(spark, sf0001, scratch):
+    from pyspark.sql import functions as F
+
+    from ledgerflow.operators import accounting as acc
+    from ledgerflow.sources.store import TableStore
+    from ledgerflow.sources.tables import SourceTables
+
+    t = SourceTables(spark, sf0001)
+    snapshots, accounts = t["monthly_snapshot_balances"], t["accounts"]
+    ledger = TableStore(spark, scratch).write("ledger", acc.fact_balance_adjustments(t["balance_adjustments"]), partition_by=["month"])
+    full = acc.report_customer_balances(ledger, snapshots, accounts)
+    earlier = full.where("month < '2024-09'")
+    more = acc.report_customer_balances_incremental(ledger, snapshots, accounts, earlier)
+    assert more.exceptAll(full).count() == 0 == full.exceptAll(more).count()
+    assert "PartitionFilters: [isnotnull(month" in plan_text(more) and ">= coalesce(" in plan_text(more)
+    months = spark.createDataFrame([("2024-03",), ("2024-03",)], "month string")
+    stale = full.withColumn("primary_balance_end", F.lit(0).cast("decimal(38,2)"))
+    again = acc.restate_statement(ledger, snapshots, accounts, stale, months)
+    assert "dynamicpruning" in plan_text(again)
+    assert again.where("month = '2024-03'").exceptAll(full).count() == 0
+    assert again.where("month != '2024-03'").exceptAll(stale).count() == 0
+
+
+def test_key_checks_read_every_table_once(spark, sf0001):
+    from ledgerflow.jobs import extraction
+
+    text = plan_text(extraction.billing_key_violations(spark, sf0001))
+    assert text.count("FileScan parquet") == 10
