@@ -13,9 +13,11 @@ percentage.  Documents are compared in four steps:
 3. Candidates are verified on the full sets.  Only sets with a candidate travel.
 4. Sets related to each other need not be compared one by one.  In a list of
    ``LONG`` or more all are first compared with one leader only, the set with the fewest
-   shingles of its own: among copies of a text that is the text itself.  Those
-   that link to it share its answer, the group, and a second pass compares
-   only sets of different groups.
+   shingles of its own: among copies of a text that is the text itself.  Where
+   copies of copies are too far from it, a few comparisons with members drawn
+   at random tie them together.  Those that link share an answer, the group,
+   and a second pass compares only sets of different groups, once for
+   neighbouring shingles that both have.
 """
 
 from __future__ import annotations
@@ -33,17 +35,21 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.components import components
 from ledgerflow.llm.substring_dedup import PART_BYTES, rolled
 from ledgerflow.llm.texts import numbered, words
+from ledgerflow.operators.joins import salted_join
 from ledgerflow.session import run_folder
 
 SHINGLE = 4      # words of a shingle, unless the caller says otherwise
 PERCENT = 85     # similarity from which documents link, likewise
 LONG = 3         # sets in an index list from which a leader is compared first
+DRAWN = 6        # members drawn at random that each set of such a list is also compared with
 SAMPLED = 1 << 62  # shingles hashed below this, a quarter, are exchanged between slices
 
+NONE = np.zeros(1, np.uint64)   # stands for no shingle
+
 SETS = "doc_id long, n long, id long, lone long, places binary, shingles binary"
 _DEALT = "bucket long, slice long, keys binary"
 _ANSWER = "bucket long, slice long, shared binary"
-_ENTRIES = "bucket long, shingle long, id long, n long, lone long, left long, sketch binary"
+_ENTRIES = "bucket long, shingle long, id long, n long, lone long, left long, before long, earlier long, sketch binary"
 _PAIRS = "a long, b long"
 
 
@@ -105,7 +111,10 @@ def _places(alone: np.ndarray, n: int, percent: int) -> np.ndarray:
 
 
 def _entries(table: pa.Table, buckets: int) -> pa.Table:
-    """Index entries of the sets; ``left`` is how many shingles a partner can share from the entry's on."""
+    """Index entries of the sets; ``left`` is how many shingles a partner can share from the entry's on.
+
+    ``before`` and ``earlier`` are the two shingles of the set that were indexed last.
+    """
     out = []
     for number, n, lone, places, blob in zip(
             *(table.column(c).to_pylist() for c in ("id", "n", "lone", "places", "shingles")), strict=True):
@@ -113,19 +122,28 @@ def _entries(table: pa.Table, buckets: int) -> pa.Table:
         bits = np.bincount((shingles >> np.uint64(7)).astype(np.int64) & 511, minlength=512) & 1
         first = shingles[np.frombuffer(places, np.int32)]
         out.append((first, np.full(len(first), number), np.full(len(first), n), np.full(len(first), lone),
-                    n - lone - np.arange(len(first)), np.packbits(bits.astype(bool)).tobytes()))
+                    n - lone - np.arange(len(first)), np.r_[NONE, first[:-1]][:len(first)], np.r_[NONE, NONE, first[:-2]][:len(first)],
+                    np.packbits(bits.astype(bool)).tobytes()))
     if not out:
         return pa.table({c.split()[0]: pa.array([], t) for c, t in zip(
-            _ENTRIES.split(", "), [pa.int64()] * 6 + [pa.binary()], strict=True)})
-    first, ids, sizes, lone, left = (np.concatenate([o[k] for o in out]) for k in range(5))
-    sketches = pa.array([o[5] for o in out]).take(pa.array(np.repeat(np.arange(len(out)), [len(o[0]) for o in out])))
+            _ENTRIES.split(", "), [pa.int64()] * 8 + [pa.binary()], strict=True)})
+    first, ids, sizes, lone, left, before, earlier = (np.concatenate([o[k] for o in out]) for k in range(7))
+    sketches = pa.array([o[7] for o in out]).take(pa.array(np.repeat(np.arange(len(out)), [len(o[0]) for o in out])))
     return pa.table({"bucket": (first % np.uint64(buckets)).astype(np.int64), "shingle": first.view(np.int64),
-                     "id": ids, "n": sizes, "lone": lone, "left": left, "sketch": sketches})
+                     "id": ids, "n": sizes, "lone": lone, "left": left, "before": before.view(np.int64),
+                     "earlier": earlier.view(np.int64), "sketch": sketches})
+
+
+def _shuffled(keys: np.ndarray) -> np.ndarray:
+    """Numbers that are equal for equal keys and otherwise in no order."""
+    mixed = keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
 
 
 def _candidates(table: pa.Table, leaders: bool, percent: int) -> pa.Table:
     """Pairs of a bucket's index lists that may link and are not yet in one group."""
     shingle, number, n, left, group = (table.column(c).to_numpy() for c in ("shingle", "id", "n", "left", "grp"))
+    last = [table.column(c).to_numpy() for c in ("before", "earlier")]
     sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(-1, 8)
     order = np.lexsort((number, n, shingle))
     order = order[np.r_[True, (shingle[order][1:] != shingle[order][:-1]) | (number[order][1:] != number[order][:-1])]]
@@ -143,6 +161,10 @@ def _candidates(table: pa.Table, leaders: bool, percent: int) -> pa.Table:
         common = _least_common(n[i], n[j], percent)
         ok = (group[i] != group[j]) & (np.minimum(left[i], left[j]) >= common)
         i, j, common = i[ok], j[ok], common[ok]
+        if not leaders:
+            # both have the shingle indexed before this one, so they have met in its list
+            ok = ~np.any([(a[i] == b[j]) & (a[i] != 0) for a in last for b in last], axis=0)
+            i, j, common = i[ok], j[ok], common[ok]
         apart = np.bitwise_count(sketch[i] ^ sketch[j]).sum(axis=1, dtype=np.int64)
         ok = apart <= n[i] + n[j] - 2 * common
         if ok.any():
@@ -157,6 +179,11 @@ def _candidates(table: pa.Table, leaders: bool, percent: int) -> pa.Table:
         own = table.column("lone").to_numpy()[order] * len(order) + np.argsort(np.argsort(number[order]))
         lead = order[own == np.repeat(np.minimum.reduceat(own, starts), many)]
         compare(np.repeat(lead, many)[long], order[long])
+        drawn = order[long]
+        drawn = drawn[np.lexsort((_shuffled(number[drawn] ^ shingle[drawn]), shingle[drawn]))]
+        for step in range(1, DRAWN + 1):
+            beside = shingle[drawn[step:]] == shingle[drawn[:-step]]
+            compare(drawn[step:][beside], drawn[:-step][beside])
         order = order[~long]
     here, step = np.arange(len(order)), 1
     while len(here):
@@ -296,11 +323,14 @@ def similar_groups(documents: DataFrame, shingle: int = SHINGLE, percent: int =
     components(near).write.parquet(known)
     # read back too: labels of known size can travel to the index instead of the index to them
     more = links(spark.read.schema("id long, label long").parquet(known))
-    groups = components(near.unionAll(more))
-    mine = sets.select("doc_id", "n", "id").join(groups, "id", "left").select(
+    groups = components(near.unionAll(more)).toDF("set", "label")
+    mine = sets.select("doc_id", "n", "id")
+    # equal texts share a set and similar ones a group; either may hold a large part of all documents
+    linked = salted_join(mine.where("id is not null"), groups, "id", "set", "doc_id", "left").select(
         "doc_id", "n", F.coalesce("label", "id").alias("grp"))
-    least = mine.where("grp is not null").groupBy("grp").agg(F.min("doc_id").alias("least"))
-    return mine.join(least, "grp", "left").select(
+    least = linked.groupBy(F.col("grp").alias("group")).agg(F.min("doc_id").alias("least"))
+    named = salted_join(linked, least, "grp", "group", "doc_id", "left").select("doc_id", "n", "least")
+    return named.unionAll(mine.where("id is null").select("doc_id", "n", F.lit(None).cast("long"))).select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("least", "doc_id").alias("component_id"))
 
 
