@@ -14,10 +14,10 @@ percentage.  Documents are compared in four steps:
 4. Sets related to each other need not be compared one by one.  In a list of
    ``LONG`` or more all are first compared with one leader only, the set with the fewest
    shingles of its own: among copies of a text that is the text itself.  Where
-   copies of copies are too far from it, a few comparisons with members drawn
-   at random tie them together.  Those that link share an answer, the group,
-   and a second pass compares only sets of different groups, once for
-   neighbouring shingles that both have.
+   copies seem too far from it, a few comparisons with others drawn at random
+   tie them together.  Those that link share an answer, the group, and a second
+   pass compares only sets of different groups, once for neighbouring shingles
+   that both have.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ from ledgerflow.session import run_folder
 SHINGLE = 4      # words of a shingle, unless the caller says otherwise
 PERCENT = 85     # similarity from which documents link, likewise
 LONG = 3         # sets in an index list from which a leader is compared first
-DRAWN = 6        # members drawn at random that each set of such a list is also compared with
+DRAWN = 6        # sets drawn at random with which those are also compared that seem too far from the leader
 SAMPLED = 1 << 62  # shingles hashed below this, a quarter, are exchanged between slices
 
 NONE = np.zeros(1, np.uint64)   # stands for no shingle
@@ -49,7 +49,7 @@ NONE = np.zeros(1, np.uint64)   # stands for no shingle
 SETS = "doc_id long, n long, id long, lone long, places binary, shingles binary"
 _DEALT = "bucket long, slice long, keys binary"
 _ANSWER = "bucket long, slice long, shared binary"
-_ENTRIES = "bucket long, shingle long, id long, n long, lone long, left long, before long, earlier long, sketch binary"
+_ENTRIES = "bucket long, shingle long, id long, n long, lone long, left long, before long, sketch binary"
 _PAIRS = "a long, b long"
 
 
@@ -113,7 +113,7 @@ def _places(alone: np.ndarray, n: int, percent: int) -> np.ndarray:
 def _entries(table: pa.Table, buckets: int) -> pa.Table:
     """Index entries of the sets; ``left`` is how many shingles a partner can share from the entry's on.
 
-    ``before`` and ``earlier`` are the two shingles of the set that were indexed last.
+    ``before`` is the shingle of the set that was indexed last.
     """
     out = []
     for number, n, lone, places, blob in zip(
@@ -122,16 +122,16 @@ def _entries(table: pa.Table, buckets: int) -> pa.Table:
         bits = np.bincount((shingles >> np.uint64(7)).astype(np.int64) & 511, minlength=512) & 1
         first = shingles[np.frombuffer(places, np.int32)]
         out.append((first, np.full(len(first), number), np.full(len(first), n), np.full(len(first), lone),
-                    n - lone - np.arange(len(first)), np.r_[NONE, first[:-1]][:len(first)], np.r_[NONE, NONE, first[:-2]][:len(first)],
+                    n - lone - np.arange(len(first)), np.r_[NONE, first[:-1]][:len(first)],
                     np.packbits(bits.astype(bool)).tobytes()))
     if not out:
         return pa.table({c.split()[0]: pa.array([], t) for c, t in zip(
-            _ENTRIES.split(", "), [pa.int64()] * 8 + [pa.binary()], strict=True)})
-    first, ids, sizes, lone, left, before, earlier = (np.concatenate([o[k] for o in out]) for k in range(7))
-    sketches = pa.array([o[7] for o in out]).take(pa.array(np.repeat(np.arange(len(out)), [len(o[0]) for o in out])))
+            _ENTRIES.split(", "), [pa.int64()] * 7 + [pa.binary()], strict=True)})
+    first, ids, sizes, lone, left, before = (np.concatenate([o[k] for o in out]) for k in range(6))
+    sketches = pa.array([o[6] for o in out]).take(pa.array(np.repeat(np.arange(len(out)), [len(o[0]) for o in out])))
     return pa.table({"bucket": (first % np.uint64(buckets)).astype(np.int64), "shingle": first.view(np.int64),
                      "id": ids, "n": sizes, "lone": lone, "left": left, "before": before.view(np.int64),
-                     "earlier": earlier.view(np.int64), "sketch": sketches})
+                     "sketch": sketches})
 
 
 def _shuffled(keys: np.ndarray) -> np.ndarray:
@@ -140,10 +140,16 @@ def _shuffled(keys: np.ndarray) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
 
 
+def _seem_apart(differing: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether two sets of together ``sizes`` shingles seem too different to link, by the differing bits of their sketches."""
+    bits = np.minimum(np.bitwise_count(differing).sum(axis=1, dtype=np.int64), 255)
+    return -256 * np.log1p(-bits / 256) > 0.8 * sizes * (100 - percent) / (100 + percent)
+
+
 def _candidates(table: pa.Table, leaders: bool, percent: int) -> pa.Table:
     """Pairs of a bucket's index lists that may link and are not yet in one group."""
     shingle, number, n, left, group = (table.column(c).to_numpy() for c in ("shingle", "id", "n", "left", "grp"))
-    last = [table.column(c).to_numpy() for c in ("before", "earlier")]
+    before = None if leaders else table.column("before").to_numpy()
     sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(-1, 8)
     order = np.lexsort((number, n, shingle))
     order = order[np.r_[True, (shingle[order][1:] != shingle[order][:-1]) | (number[order][1:] != number[order][:-1])]]
@@ -162,8 +168,8 @@ def _candidates(table: pa.Table, leaders: bool, percent: int) -> pa.Table:
         ok = (group[i] != group[j]) & (np.minimum(left[i], left[j]) >= common)
         i, j, common = i[ok], j[ok], common[ok]
         if not leaders:
-            # both have the shingle indexed before this one, so they have met in its list
-            ok = ~np.any([(a[i] == b[j]) & (a[i] != 0) for a in last for b in last], axis=0)
+            # if both have the same shingle indexed before this one, they have met in its list
+            ok = (before[i] != before[j]) | (before[i] == 0)
             i, j, common = i[ok], j[ok], common[ok]
         apart = np.bitwise_count(sketch[i] ^ sketch[j]).sum(axis=1, dtype=np.int64)
         ok = apart <= n[i] + n[j] - 2 * common
@@ -178,8 +184,9 @@ def _candidates(table: pa.Table, leaders: bool, percent: int) -> pa.Table:
         long = np.repeat(many >= LONG, many)
         own = table.column("lone").to_numpy()[order] * len(order) + np.argsort(np.argsort(number[order]))
         lead = order[own == np.repeat(np.minimum.reduceat(own, starts), many)]
-        compare(np.repeat(lead, many)[long], order[long])
-        drawn = order[long]
+        lead, drawn = np.repeat(lead, many)[long], order[long]
+        compare(lead, drawn)
+        drawn = drawn[_seem_apart(sketch[lead] ^ sketch[drawn], n[lead] + n[drawn], percent)]
         drawn = drawn[np.lexsort((_shuffled(number[drawn] ^ shingle[drawn]), shingle[drawn]))]
         for step in range(1, DRAWN + 1):
             beside = shingle[drawn[step:]] == shingle[drawn[:-step]]
@@ -308,6 +315,7 @@ def similar_groups(documents: DataFrame, shingle: int = SHINGLE, percent: int =
         grp = F.col("id") if groups is None else F.coalesce("label", "id")
         index = (index if groups is None else index.join(groups, "id", "left")).withColumn("grp", grp)
         first = groups is None
+        index = index.drop("before" if first else "lone")
         found = run_folder(spark, "candidates")
         index.groupBy("bucket").applyInArrow(lambda t: _candidates(t, first, percent), _PAIRS).distinct().write.parquet(found)
         # read back, so that Spark knows their size when it plans the joins
