@@ -288,15 +288,6 @@ def partnered_sets(documents: DataFrame, shingle: int = SHINGLE, percent: int =
     return slices.cogroup(shared.groupBy("slice")).applyInArrow(choose, SETS)
 
 
-def _free_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of plans that are done with.
-
-    It does so when the driver collects garbage, which may be long after the
-    next plan has filled the disks as well.
-    """
-    spark.sparkContext._jvm.System.gc()
-
-
 def similar_groups(documents: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """One row per document (doc_id, text): ``n_shingles`` and ``component_id``.
 
@@ -311,7 +302,6 @@ def similar_groups(documents: DataFrame, shingle: int = SHINGLE, percent: int =
     spark = documents.sparkSession
     stored = run_folder(spark, "sets")
     partnered_sets(documents, shingle, percent).write.parquet(stored)
-    _free_shuffles(spark)
     sets = spark.read.schema(SETS).parquet(stored)
     full = sets.where("shingles is not null").select("id", "n", "lone", "places", "shingles")
     buckets = max(16, full.count() // 200)
@@ -339,7 +329,6 @@ def similar_groups(documents: DataFrame, shingle: int = SHINGLE, percent: int =
     near = links(None)
     known = run_folder(spark, "groups")
     components(near).write.parquet(known)
-    _free_shuffles(spark)
     # read back too: labels of known size can travel to the index instead of the index to them
     more = links(spark.read.schema("id long, label long").parquet(known))
     groups = components(near.unionAll(more)).toDF("set", "label")
