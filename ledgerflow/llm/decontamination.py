@@ -6,6 +6,9 @@ of the text-by-passage table.  Shared runs are therefore counted in
 overlapping bands of diagonals; only bands that reach the bound are aligned,
 and the alignment decides.
 
+Passages of over ``PIECE`` characters are also searched in pieces of that
+length, each with edits of its own, so a quotation of a part is found too.
+
 Case, ASCII punctuation and the width of white space are ignored.  Characters
 are UTF-8 bytes.
 """
@@ -24,7 +27,8 @@ from ledgerflow.llm.texts import slices
 
 Q = 12
 EDITS = 0.05                  # of a passage's characters
-PASSAGE_BYTES = 4_000_000     # of passages searched in one pass over the documents
+PIECE = 120                   # characters; pieces overlap by half, so half as many again in a row are always found
+PASSAGE_BYTES = 1_500_000     # of passages searched in one pass over the documents
 _PUNCTUATION = string.punctuation.encode()
 _TABLE_BITS = 22
 
@@ -74,15 +78,25 @@ def align(text: np.ndarray, passage: np.ndarray, low: int, high: int) -> tuple[i
 
 
 class Passages:
-    """Benchmark passages by their runs of characters."""
+    """Benchmark passages, whole and in pieces, by their runs of characters."""
 
     def __init__(self, items: list[tuple[int, str | None]]):
-        named = [(i, data) for i, text in items if len(data := plain(text)) >= Q]
+        named = [(i, data) for i, text in items if (data := plain(text))]
+        self.short: dict[bytes, list[int]] = {}
+        for i, data in named:
+            if len(data) < Q:
+                self.short.setdefault(data, []).append(i)
+        named = [(i, data) for i, data in named if len(data) >= Q]
         self.items = [i for i, _ in named]
-        self.data = [np.frombuffer(data, np.uint8) for _, data in named]
-        self.edits = np.array([budget(len(d)) for d in self.data], np.int64)
-        self.needed = np.array([len(d) - Q + 1 - k * Q for d, k in zip(self.data, self.edits, strict=True)], np.int64)
-        keys = [grams(data) for _, data in named]
+        self.whole = [np.frombuffer(data, np.uint8) for _, data in named]
+        # whole passages come first: where one is found, its pieces need no alignment
+        parts = [(k, 0, len(data)) for k, (_, data) in enumerate(named)]
+        parts += [(k, at, at + PIECE) for k, (_, data) in enumerate(named) if len(data) > PIECE
+                  for at in [*range(0, len(data) - PIECE, PIECE // 2), len(data) - PIECE]]
+        self.parts = parts
+        self.edits = np.array([budget(b - a) for _, a, b in parts], np.int64)
+        self.needed = np.array([b - a - Q + 1 - k * Q for (_, a, b), k in zip(parts, self.edits, strict=True)], np.int64)
+        keys = [grams(named[k][1][a:b]) for k, a, b in parts]
         self.owner = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
         self.place = np.concatenate([np.arange(len(k)) for k in keys]) if keys else np.zeros(0, np.int64)
         self.keys = np.concatenate(keys) if keys else np.zeros(0, np.uint64)
@@ -91,6 +105,16 @@ class Passages:
         self.seen = np.zeros(1 << _TABLE_BITS, bool)
         self.seen[self.keys >> np.uint64(64 - _TABLE_BITS)] = True
 
+    def lines(self, text: str | None) -> list[tuple[int, int, int, int]]:
+        """Item, first and end word, and no edits of every passage too short for a run that is a line of the text."""
+        found, word = [], 0
+        for line in (text or "").split("\n") if self.short else ():
+            data = plain(line)
+            end = word + len(data.split())
+            found += [(i, word, end, 0) for i in self.short.get(data, ())]
+            word = end
+        return found
+
     def search(self, texts: list[bytes]) -> list[tuple[int, int, int, int, int]]:
         """Text, item, first and end byte, and edits of every passage in normalised texts."""
         data = b"\n".join([*texts, b""])
@@ -112,27 +136,56 @@ class Passages:
         lower = np.r_[key[1:] == key[:-1] + 1, False] * np.r_[count[1:], 0]
         upper = np.r_[False, key[1:] == key[:-1] + 1] * np.r_[0, count[:-1]]
         dense = count + np.maximum(lower, upper) >= self.needed[key // size]
-        found = {}
+        found: dict[tuple[int, int], list[list[int]]] = {}
         for k in key[dense]:
-            i, b = int(k // size), int(k % size)
-            reach = int(self.edits[i]) + 1
+            part, b = int(k // size), int(k % size)
+            item, start, end = self.parts[part]
+            reach = int(self.edits[part]) + 1
             first = b * reach - len(self.keys)
-            middle = np.clip(first + len(self.data[i]) // 2, 0, starts[-1] - 1)
+            middle = int(np.clip(first + (end - start) // 2, 0, starts[-1] - 1))
             doc = int(np.searchsorted(starts, middle, "right")) - 1
-            text = np.frombuffer(texts[doc], np.uint8)
-            edits, start, end = align(text, self.data[i], first - reach - int(starts[doc]), first + 2 * reach - int(starts[doc]))
-            if edits <= self.edits[i]:
-                found[doc, self.items[i], start] = (end, edits)
-        return [(doc, i, start, end, edits) for (doc, i, start), (end, edits) in sorted(found.items())]
+            spans = found.setdefault((doc, item), [])
+            if any(a <= middle - starts[doc] < z and whole for a, z, *_, whole in spans):
+                continue
+            low, high = first - reach - int(starts[doc]), first + 2 * reach - int(starts[doc])
+            edits, a, z = align(np.frombuffer(texts[doc], np.uint8), self.whole[item][start:end], low, high)
+            if edits <= self.edits[part]:
+                spans.append([a, z, start, end, low - start, high - start, edits, part < len(self.items)])
+        return sorted((doc, self.items[item], *span) for (doc, item), spans in found.items()
+                      for span in self.joined(texts[doc], item, spans))
+
+    def joined(self, text: bytes, item: int, spans: list[list[int]]) -> set[tuple[int, int, int]]:
+        """Start, end and edits of each quotation: pieces that overlap in the text on near diagonals are one."""
+        quotations: list[list[int]] = []
+        for span in sorted(spans):
+            a, z, start, end, low, high, edits, _ = span
+            for q in quotations:
+                if a < q[1] and low <= q[5] and q[4] <= high:
+                    if (start, end) != (q[2], q[3]):
+                        q[6] = -1
+                    q[1:6] = max(z, q[1]), min(start, q[2]), max(end, q[3]), min(low, q[4]), max(high, q[5])
+                    q[6] = min(edits, q[6])
+                    break
+            else:
+                quotations.append(span)
+        out = set()
+        for a, z, start, end, low, high, edits, _ in quotations:
+            if edits < 0:
+                edits, a, z = align(np.frombuffer(text, np.uint8), self.whole[item][start:end], low + start, high + start)
+            out.add((a, z, edits))
+        return out
 
 
 def leaked_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
     """One row per passage (item_id, text) found in a document (doc_id, text), with its words and edits.
 
     Words are numbered from 0, ``end_word`` is exclusive.  Documents without a
-    passage have no row; NULL and empty texts hold none; passages of under
-    ``Q`` characters are too short to tell and are not searched.  Repeated
-    documents have rows of their own; other columns are ignored.  Passages are
+    passage have no row; NULL and empty texts hold none.  Long passages are
+    also found in part (see ``PIECE``); the row then tells which words quote
+    it.  Passages of under ``Q`` characters are too short to tell a quotation
+    from chance inside a sentence and count where they are a line of their
+    own.  Repeated documents and those without an id have rows of their own;
+    other columns are ignored.  Passages are
     sent to the tasks ``PASSAGE_BYTES`` at a time, with one pass over the
     documents for each such block.
     """
@@ -151,6 +204,8 @@ def leaked_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
                 data = [plain(text) for text in batch.column("text").to_pylist()]
                 rows = [(docs[d], i, data[d].count(b" ", 0, a + 1), data[d].count(b" ", 0, max(b - 1, 0)) + 1, e)
                         for d, i, a, b, e in known.search(data)]
+                rows += [(doc, *line) for doc, text in zip(docs, batch.column("text").to_pylist(), strict=True)
+                         for line in known.lines(text)]
                 columns = list(zip(*rows, strict=True)) or [()] * 5
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, pa.int32() if k == 4 else pa.int64()) for k, c in enumerate(columns)],
