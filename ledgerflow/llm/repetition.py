@@ -26,26 +26,56 @@ MIN_REPEAT = 10         # words from which a repeated run counts as copied rathe
 # not say twice; they are too small a part of a long text for any share to show.
 MAX_REPEAT_SHARE = 0.1  # of the text's characters
 MAX_REPEAT = 50         # words
+PAIRS = 500_000         # neighbours whose common prefix is looked for at once
 
 SCHEMA = ("doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
           "base_failed boolean, kept boolean, repeat_share double, longest_repeat long")
 
 
+class Runs:
+    """Tells whether runs of symbols are equal by their fingerprints, which takes room for four numbers a symbol.
+
+    A fingerprint is the run read as a number, modulo two primes of 31 bits.
+    """
+
+    PRIMES = ((2147483647, 1103515245), (2147483629, 69069069))
+
+    def __init__(self, symbols: np.ndarray):
+        self.kept = []
+        for prime, base in self.PRIMES:
+            powers, step = np.ones(1, np.int64), base
+            while len(powers) <= len(symbols):
+                powers, step = np.r_[powers, powers * step % prime], step * step % prime
+            powers = powers[:len(symbols) + 1]
+            total = np.cumsum((symbols.astype(np.int64) + 1) * powers[:-1] % prime) % prime
+            self.kept.append((prime, powers.astype(np.uint32), np.r_[0, total].astype(np.uint32)))
+
+    def equal(self, a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
+        """Whether the runs of ``length`` from ``a`` and from ``b`` on are equal; places are in no order."""
+        a, b = np.minimum(a, b), np.maximum(a, b)
+        same = np.ones(len(a), bool)
+        for prime, powers, total in self.kept:
+            x, y = (total[at + length].astype(np.int64) - total[at] for at in (a, b))
+            same &= (x % prime * powers[b - a] - y) % prime == 0
+        return same
+
+
 def longest_repeats(symbols: np.ndarray, owner: np.ndarray) -> np.ndarray:
     """For every place, how many symbols from there on also stand elsewhere in the same text.
 
     Suffixes are ranked by their first 1, 2, 4, ... symbols; one whose rank is
-    its own is settled and leaves.  The ranks of all rounds then give the
-    common prefix of suffixes that are neighbours in the final order.  Only
-    the deepest interval around a suffix is needed: its run covers those of
-    all wider ones.
+    its own is settled and leaves.  The common prefix of suffixes that are
+    neighbours in the final order is then found by halving steps.  Only the
+    deepest interval around a suffix is needed: its run covers those of all
+    wider ones.  Memory grows with the number of symbols alone, however much
+    of a text repeats.
     """
     n = len(symbols)
     repeat = np.zeros(n, np.int64)
     if not n:
         return repeat
     key = owner.astype(np.int64) * (int(symbols.max()) + 1) + symbols
-    rank, live, width, ranks = np.full(n, -1, np.int64), np.arange(n), 1, []
+    rank, live, width = np.full(n, -1, np.int64), np.arange(n), 1
     order = np.argsort(key, kind="stable")
     while True:
         ordered = key[order]
@@ -53,15 +83,13 @@ def longest_repeats(symbols: np.ndarray, owner: np.ndarray) -> np.ndarray:
         head = np.maximum.accumulate(np.where(fresh, np.arange(len(order)), 0))
         alone = fresh & np.r_[fresh[1:], True]
         if width == 1:
-            rank[live[order]], base = head, None
+            rank[live[order]] = head
         else:
             # a group keeps its first place; members move behind it by their order within the group
             groups = rank[live[order]]
             start = np.r_[True, groups[1:] != groups[:-1]]
             first = np.maximum.accumulate(np.where(start, np.arange(len(order)), 0))
-            rank = rank.copy()
             rank[live[order]] = groups + head - first
-        ranks.append(rank)
         live = live[order][~alone]
         if not len(live):
             break
@@ -73,20 +101,19 @@ def longest_repeats(symbols: np.ndarray, owner: np.ndarray) -> np.ndarray:
         order = np.argsort(key, kind="stable")
         width *= 2
     place = np.empty(n, np.int64)
-    place[ranks[-1]] = np.arange(n)
-    shared = ranks[0][place[1:]] == ranks[0][place[:-1]]
+    place[rank] = np.arange(n)
+    del rank, key, order, ordered, fresh, head, alone
+    ends, runs = np.searchsorted(owner, owner, "right"), Runs(symbols)
+    shared = (symbols[place[1:]] == symbols[place[:-1]]) & (owner[place[1:]] == owner[place[:-1]])
     at = np.flatnonzero(shared)
-    a, b, common = place[at].copy(), place[at + 1].copy(), np.zeros(len(at), np.int64)
-    for level in range(len(ranks) - 1, -1, -1):
-        ok = (a < n) & (b < n)
-        same = ok.copy()
-        same[ok] = ranks[level][a[ok]] == ranks[level][b[ok]]
-        step = same * (1 << level)
-        common += step
-        a += step
-        b += step
-    np.maximum.at(repeat, place[at], common)
-    np.maximum.at(repeat, place[at + 1], common)
+    for some in np.array_split(at, len(at) // PAIRS + 1):
+        a, b = place[some], place[some + 1]
+        longest, common, step = np.minimum(ends[a] - a, ends[b] - b), np.zeros(len(some), np.int64), width
+        while step := step // 2:
+            fits = np.flatnonzero(common + step <= longest)
+            common[fits[runs.equal(a[fits] + common[fits], b[fits] + common[fits], step)]] += step
+        np.maximum.at(repeat, a, common)
+        np.maximum.at(repeat, b, common)
     return repeat
 
 
