@@ -27,6 +27,7 @@ DIMENSIONS = 4096
 CLUSTERS = 4            # centroids per language
 LEAST_PART = 0.05       # of a language's texts that a centroid must stand for
 SAMPLE = 1000           # labelled texts per language to learn from, about
+SLICE_ROWS = 1000       # texts counted at once, each into ``DIMENSIONS`` numbers
 UNKNOWN = "und"
 # A text is rejected if its cosine is below this part of what labelled texts of its length reach on average.
 REACH = 0.3
@@ -88,7 +89,7 @@ def cluster(vectors: np.ndarray, k: int, steps: int = 10) -> np.ndarray:
 def _learn(sample: pd.DataFrame) -> pd.DataFrame:
     """Centroids of every language, the trigrams' weights (no language) and the usual cosines by length (``''``)."""
     sample = sample.sort_values(["lang", "text"], ignore_index=True)
-    parts = slices([pa.RecordBatch.from_pandas(sample[["text"]])])
+    parts = slices([pa.RecordBatch.from_pandas(sample[["text"]])], rows=SLICE_ROWS)
     counts = np.vstack([trigram_counts(p.column("text").to_pylist()) for p in parts])
     some = counts.sum(axis=1) > 0
     counts, langs = counts[some], sample["lang"].to_numpy()[some]
@@ -140,7 +141,7 @@ def predict_languages(documents: DataFrame, model: list[tuple[str | None, np.nda
     spread = float(next((c[0] for lang, c in model if lang == ""), 0.0))
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, rows=SLICE_ROWS):
             counts = trigram_counts([t or "" for t in part.column("text").to_pylist()])
             n = counts.sum(axis=1)
             cosines = unit(np.log1p(counts) * weights) @ table

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.ranking import block_bits, block_starts, key_block, total_before
+from ledgerflow.llm.ranking import block_bits, block_starts, key_block, own_key, total_before
 from ledgerflow.session import run_folder
 
 MAX_EPOCHS = 3
@@ -112,11 +112,12 @@ def words_in(text: str) -> Column:
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the mix takes, in the order in which training first meets them."""
-    slim = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source", words_in("text").alias("size"))
+    slim = spark.read.parquet(f"{folder}/documents.parquet").select(
+        "doc_id", own_key("doc_id").alias("key"), "source", words_in("text").alias("size"))
     stored = run_folder(spark, "mixing")
     slim.write.parquet(stored)
     slim = spark.read.schema(slim.schema).parquet(stored)
-    planned = curriculum(slim, slim.count())
+    planned = curriculum(slim, slim.count(), key="key")
     return planned.select("doc_id", "size", "source_size", "target",
                           (F.col("size") * F.size("positions")).alias("taken"), "source", "positions"
                           ).orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")

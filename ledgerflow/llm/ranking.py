@@ -15,6 +15,14 @@ from pyspark.sql import functions as F
 BLOCK_ROWS = 4096
 
 
+def own_key(key: str) -> Column:
+    """The row's id, or a number below 0 where it is NULL: rows without an id must not all share a block.
+
+    Those numbers change if the rows are read in other parts, so store them before they are used twice.
+    """
+    return F.coalesce(F.col(key).cast("long"), -1 - F.monotonically_increasing_id())
+
+
 def block_bits(rows: int) -> int:
     """How many leading bits of a random key cut ``rows`` rows into blocks of about ``BLOCK_ROWS``."""
     return max(0, (rows // BLOCK_ROWS).bit_length())

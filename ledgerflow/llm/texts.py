@@ -12,14 +12,15 @@ import pyarrow.compute as pc
 SLICE_BYTES = 3_000_000
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of whole rows with about ``limit`` bytes of text; a longer text comes alone."""
+def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES,
+           rows: int = 1 << 30) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of up to ``rows`` whole rows with about ``limit`` bytes of text; a longer text comes alone."""
     for batch in batches:
         if not batch.num_rows:
             continue
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         part = np.cumsum(sizes, dtype=np.int64) // limit
-        cuts = np.flatnonzero(np.diff(part)) + 1
+        cuts = np.flatnonzero(np.diff(part) | np.diff(np.arange(batch.num_rows) // rows)) + 1
         for a, b in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
             yield batch.slice(a, b - a)
 
