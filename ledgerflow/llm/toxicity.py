@@ -1,14 +1,14 @@
 """Toxicity by compression distance.
 
-One zstandard dictionary holds wording typical of toxic texts, another wording
-typical of ordinary ones.  Each window of a text (a word with its blanks) is
-compressed with both.  A window that the toxic dictionary makes much shorter
+Zstandard dictionaries hold wording typical of toxic texts, as many as it
+takes, and another one the most common wording of ordinary texts.  Each window of a text (a word with its blanks) is
+compressed with all.  A window that a toxic dictionary makes much shorter
 is close to toxic wording, including spellings and compounds that no list has.
 The closest window decides, by a threshold curve fitted to labelled texts.
 
 Compressed lengths are whole bytes, too coarse for short words.  Letters are
 therefore written in two bytes, behind a run of blanks that costs the same in
-both dictionaries.
+every dictionary.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ SHARED = 5                                  # letters and blanks in a row that a
 THRESHOLD = 0.3
 LEAD = b" " * 64
 
-MODEL_SCHEMA = "ordinary binary, toxic binary, nearness array<double>, score array<double>"
+MODEL_SCHEMA = "ordinary binary, toxic array<binary>, nearness array<double>, score array<double>"
 SCHEMA = "doc_id long, score double, predicted int"
 
 _PARAMETERS = {"window_log": 13, "hash_log": 11, "chain_log": 11, "search_log": 4, "min_match": 4, "target_length": 32,
@@ -50,19 +50,19 @@ def _wide(text: bytes) -> bytes:
 
 
 class Windows:
-    """Nearness of windows to toxic wording: the part of its compressed length that the toxic dictionary saves."""
+    """Nearness of windows to toxic wording: the part of its compressed length that the best toxic dictionary saves."""
 
-    def __init__(self, ordinary: bytes, toxic: bytes):
+    def __init__(self, ordinary: bytes, toxic: list[bytes]):
         parameters = zstandard.ZstdCompressionParameters(**_PARAMETERS)
         self.coders = []
-        for wording in (ordinary, toxic):
+        for wording in (ordinary, *toxic):
             held = zstandard.ZstdCompressionDict(_wide(wording) or LEAD, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             held.precompute_compress(compression_params=parameters)
             self.coders.append(zstandard.ZstdCompressor(dict_data=held, compression_params=parameters))
         self.blank = [len(c.compress(LEAD)) for c in self.coders]
         self.known: dict[bytes, float] = {}
         self.shared = ahocorasick.Automaton()
-        for run in {toxic[i:i + SHARED] for i in range(len(toxic) - SHARED + 1)}:
+        for run in {held[i:i + SHARED] for held in toxic for i in range(len(held) - SHARED + 1)}:
             if b" " not in run[1:-1]:
                 self.shared.add_word(run.decode("latin-1"), True)
         if len(self.shared):
@@ -73,8 +73,8 @@ class Windows:
             if len(self.known) > 200_000:
                 self.known.clear()
             data = LEAD + _wide(window)
-            plain, toxic = (len(c.compress(data)) - b for c, b in zip(self.coders, self.blank, strict=True))
-            self.known[window] = (plain - toxic) / max(plain, 1)
+            plain, *toxic = (len(c.compress(data)) - b for c, b in zip(self.coders, self.blank, strict=True))
+            self.known[window] = (plain - min(toxic)) / max(plain, 1)
         return self.known[window]
 
     def closest(self, text: str | None) -> float:
@@ -99,8 +99,10 @@ def _uses(texts: Iterable[str]) -> Counter[bytes]:
     return Counter(word for _, word in pairs)
 
 
-def _wording(uses: Counter[bytes], texts: int, other: Counter[bytes], others: int, lead: float, chance: float) -> bytes:
-    """The common words used at least exp(``lead``) times as often as in the other texts, the most common last.
+def _wording(uses: Counter[bytes], texts: int, other: Counter[bytes], others: int, lead: float, chance: float) -> list[bytes]:
+    """The common words used at least exp(``lead``) times as often as in the other texts, in dictionaries.
+
+    The most common stand last in the last dictionary.
 
     Among very many words some lean to one side by luck; ``chance`` is how
     many such words may be expected.
@@ -110,8 +112,13 @@ def _wording(uses: Counter[bytes], texts: int, other: Counter[bytes], others: in
     often = [w for w, n in uses.items() if n >= max(3, FREQUENT * texts)
              and math.log((n + 0.5) / texts) - math.log((other[w] + 0.5) / max(others, 1)) > lead
              and (lead < 0 or n * math.log(n / (n + other[w]) / expected) > luck)]
-    words = b" ".join(sorted(often, key=lambda w: (uses[w], w)))
-    return b" " + words[-DICTIONARY_BYTES:] + b" " if words else b""
+    held: list[bytes] = []
+    for word in sorted(often, key=lambda w: (uses[w], w), reverse=True):
+        if held and len(held[-1]) + len(word) < DICTIONARY_BYTES:
+            held[-1] = b" " + word + held[-1]
+        else:
+            held.append(b" " + word + b" ")
+    return held[::-1]
 
 
 def rising(values: np.ndarray) -> np.ndarray:
@@ -129,16 +136,16 @@ def _learn(sample: pd.DataFrame) -> pd.DataFrame:
     sample = sample.sort_values(["toxic", "text"], ignore_index=True)
     toxic, ordinary = (sample["text"][sample["toxic"] == label] for label in (1, 0))
     uses, others = _uses(toxic), _uses(ordinary)
-    wording = (_wording(others, len(ordinary), uses, len(toxic), -1.0, 1.0),
-               _wording(uses, len(toxic), others, len(ordinary), 2.0, 0.1))
-    windows = Windows(*wording)
+    plain = _wording(others, len(ordinary), uses, len(toxic), -1.0, 1.0)[-1:] or [b""]
+    harmful = _wording(uses, len(toxic), others, len(ordinary), 2.0, 0.1)
+    windows = Windows(plain[0], harmful)
     near = np.array([windows.closest(t) for t in sample["text"]])
     steps = np.unique(near)
     at = np.searchsorted(steps, near)
     # each class weighs as it does among all labelled texts
     weight = sample["weight"].to_numpy()
     share = np.bincount(at, weight * (sample["toxic"] == 1)) / np.bincount(at, weight)
-    return pd.DataFrame({"ordinary": [wording[0]], "toxic": [wording[1]], "nearness": [steps],
+    return pd.DataFrame({"ordinary": plain, "toxic": [harmful], "nearness": [steps],
                          "score": [np.clip(rising(share), 0, 1)]})
 
 
@@ -169,7 +176,7 @@ def score_toxicity(documents: DataFrame, model: dict | None) -> DataFrame:
     0; repeated rows are scored one by one; other columns are ignored.
     """
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows = Windows(bytes(model["ordinary"]), bytes(model["toxic"])) if model else None
+        windows = Windows(bytes(model["ordinary"]), [bytes(held) for held in model["toxic"]]) if model else None
         for part in slices(batches):
             near = [windows.closest(t) if windows else 0.0 for t in part.column("text").to_pylist()]
             score = np.interp(near, model["nearness"], model["score"]) if model else np.zeros(len(near))
