@@ -36,7 +36,7 @@ from ledgerflow.llm.components import components
 from ledgerflow.llm.substring_dedup import PART_BYTES, rolled
 from ledgerflow.llm.texts import numbered, words
 from ledgerflow.operators.joins import salted_join
-from ledgerflow.session import run_folder
+from ledgerflow.session import run_folder, shuffles_freed
 
 SHINGLE = 4      # words of a shingle, unless the caller says otherwise
 PERCENT = 85     # similarity from which documents link, likewise
@@ -299,6 +299,11 @@ def similar_groups(documents: DataFrame, shingle: int = SHINGLE, percent: int =
     and no links.  Equal texts and repeated rows link.  Other columns are
     ignored.
     """
+    with shuffles_freed(documents.sparkSession):
+        return _similar_groups(documents, shingle, percent)
+
+
+def _similar_groups(documents: DataFrame, shingle: int, percent: int) -> DataFrame:
     spark = documents.sparkSession
     stored = run_folder(spark, "sets")
     partnered_sets(documents, shingle, percent).write.parquet(stored)

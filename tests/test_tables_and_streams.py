@@ -6,6 +6,7 @@ All rows here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 from decimal import Decimal as D
 from pathlib import Path
@@ -17,6 +18,7 @@ from pyspark.sql import types as T
 
 from ledgerflow import schemas
 from ledgerflow.operators import changes, insights
+from ledgerflow.session import shuffles_freed
 from ledgerflow.sources import csvfiles, jdbc, landed
 from ledgerflow.sources.store import Bookmarks, TableStore, VersionedTable
 from ledgerflow.streaming import changefeed, ledger
@@ -272,6 +274,21 @@ def test_forecast_matches_least_squares(spark):
     assert abs(float(r.forecast_total) - (icpt + slope * (x.max() + 1))) < 0.01
 
 
+def test_shuffle_files_go_with_their_query(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def files() -> set[str]:
+        return {name for name in disk.getAllFiles().mkString("|").split("|") if "shuffle_" in name}
+
+    before = files()
+    with shuffles_freed(spark):
+        assert spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count().checkpoint().count() == 7
+    until = time.monotonic() + 20
+    while files() - before and time.monotonic() < until:
+        time.sleep(0.2)
+    assert not files() - before
+
+
 def test_identity_groups_on_a_long_chain(spark):
     # accounts 0..39 form one chain: neighbours share an email or a tenant in turn; 100..104 stand alone
     accts = [(i, f"t{i // 2}" if i % 2 else f"t{(i + 1) // 2}x", f"e{i // 2}@x" if i % 2 == 0 else f"e{(i + 1) // 2}@x")
