@@ -306,6 +306,25 @@ def test_store_product_multiplicity(spark):
     assert [(r.store_id, r.product_id, r.row_count, r.city_name) for r in out] == [(1, 2, 6, "Hue")]
 
 
+def test_store_product_rows_keep_each_product_together(spark):
+    stores = spark.createDataFrame([(i, f"+84 {i}", 9) for i in range(3)], "store_id int, phone_number string, city_id int")
+    city = spark.createDataFrame([(9, "Hue", "Hue office", "S")], "city_id int, city_name string, office_addr string, state string")
+    stock = spark.createDataFrame([(202401, i, 1, 5) for i in range(3)], "time_id int, store_id int, product_id int, quantity bigint")
+    sale = spark.createDataFrame([(202401, 9, 1, p, 1, D("1")) for p in range(200)],
+                                 "time_id int, city_id int, customer_id int, product_id int, units_sold bigint, total_amount_sold decimal(38,2)")
+    products = spark.createDataFrame([(p, "a", "1", 1.0, D("1")) for p in range(200)],
+                                     "product_id int, description string, size string, weight double, price decimal(18,2)")
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        found = [r.product_id for r in retail.retail_store_product_info(stores, city, sale, stock, products).collect()]
+    finally:
+        spark.conf.set(setting, before)
+    assert len(found) == 600
+    assert sum(a != b for a, b in zip(found, found[1:], strict=False)) == 199
+
+
 def test_quarters_add_up_to_years(spark):
     td = calendars.retail_time_dim(spark, "2023-01", "2024-12")
     sale = spark.createDataFrame([(202300 + m, 1, 1, 1, m, D(m)) for m in range(1, 13)] +
