@@ -92,6 +92,8 @@ def shared_identity_groups(accounts: DataFrame, checkpoint: bool = True, max_rou
     (pointer jumping, so long chains shrink by halves), until nothing changes.  Both steps are grouped
     minimums, so no pairs are ever emitted within a shared identity.  Each
     round is checkpointed to the shared checkpoint folder to cut lineage.
+    The joins are merge joins: a broadcast would send the labels of all
+    accounts through the driver several times a round.
     The loop runs to convergence; ``max_rounds`` only turns a runaway into an
     error.
     """
@@ -102,14 +104,15 @@ def shared_identity_groups(accounts: DataFrame, checkpoint: bool = True, max_rou
     rounds = 0
     while True:
         rounds += 1
-        ident = links.join(labels, "account_id").groupBy("identity").agg(F.min("label").alias("ilabel"))
-        hop = links.join(ident, "identity").groupBy("account_id").agg(F.min("ilabel").alias("label"))
+        ident = links.join(labels.hint("merge"), "account_id").groupBy("identity").agg(F.min("label").alias("ilabel"))
+        hop = links.join(ident.hint("merge"), "identity").groupBy("account_id").agg(F.min("ilabel").alias("label"))
         # pointer jumping: also take the label of the account one's label names
-        jump = hop.join(hop.select(F.col("account_id").alias("label"), F.col("label").alias("_l2")), "label")
+        named = hop.select(F.col("account_id").alias("label"), F.col("label").alias("_l2"))
+        jump = hop.join(named.hint("merge"), "label")
         new = jump.select("account_id", F.least("label", "_l2").alias("label"))
         if checkpoint:
             new = new.checkpoint()
-        changed = (new.alias("n").join(labels.alias("o"), "account_id")
+        changed = (new.alias("n").join(labels.alias("o").hint("merge"), "account_id")
                    .where(F.col("n.label") != F.col("o.label")).limit(1).count())
         labels = new
         if changed == 0:
@@ -117,7 +120,7 @@ def shared_identity_groups(accounts: DataFrame, checkpoint: bool = True, max_rou
         if max_rounds is not None and rounds >= max_rounds:
             raise RuntimeError(f"identity groups did not converge in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return (labels.join(sizes, "label").where(F.col("group_size") >= 2)
+    return (labels.join(sizes.hint("merge"), "label").where(F.col("group_size") >= 2)
             .select("account_id", F.col("label").alias("group_id"), F.col("group_size").cast("long")))
 
 

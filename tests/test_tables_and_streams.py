@@ -289,6 +289,12 @@ def test_shuffle_files_go_with_their_query(spark):
     assert not files() - before
 
 
+def test_identity_groups_send_no_labels_through_the_driver(spark, capsys):
+    df = spark.createDataFrame([(i, f"t{i // 2}", f"{i}@x", "prepaid", False, None) for i in range(50)], schemas.ACCOUNTS)
+    insights.shared_identity_groups(df).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_identity_groups_on_a_long_chain(spark):
     # accounts 0..39 form one chain: neighbours share an email or a tenant in turn; 100..104 stand alone
     accts = [(i, f"t{i // 2}" if i % 2 else f"t{(i + 1) // 2}x", f"e{i // 2}@x" if i % 2 == 0 else f"e{(i + 1) // 2}@x")
