@@ -32,7 +32,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.components import components
+from ledgerflow.llm.components import components, merged_components
 from ledgerflow.llm.substring_dedup import PART_BYTES, rolled
 from ledgerflow.llm.texts import numbered, words
 from ledgerflow.operators.joins import salted_join
@@ -42,6 +42,7 @@ SHINGLE = 4      # words of a shingle, unless the caller says otherwise
 PERCENT = 85     # similarity from which documents link, likewise
 LONG = 3         # sets in an index list from which a leader is compared first
 DRAWN = 6        # sets drawn at random with which those are also compared that seem too far from the leader
+CLOSE = 2        # and those of the others, near the leader, with which each of them is compared
 SAMPLED = 1 << 62  # shingles hashed below this, a quarter, are exchanged between slices
 
 NONE = np.zeros(1, np.uint64)   # stands for no shingle
@@ -186,8 +187,16 @@ def _candidates(table: pa.Table, leaders: bool, percent: int) -> pa.Table:
         lead = order[own == np.repeat(np.minimum.reduceat(own, starts), many)]
         lead, drawn = np.repeat(lead, many)[long], order[long]
         compare(lead, drawn)
-        drawn = drawn[_seem_apart(sketch[lead] ^ sketch[drawn], n[lead] + n[drawn], percent)]
-        drawn = drawn[np.lexsort((_shuffled(number[drawn] ^ shingle[drawn]), shingle[drawn]))]
+        apart = _seem_apart(sketch[lead] ^ sketch[drawn], n[lead] + n[drawn], percent)
+        close, drawn = drawn[~apart], drawn[apart]
+        chance = _shuffled(number[drawn] ^ shingle[drawn])
+        # a set far from the leader is as far from others like it, but may link with some that are close
+        first, end = (np.searchsorted(shingle[close], shingle[drawn], side) for side in ("left", "right"))
+        some = end > first
+        for step in range(CLOSE):
+            turn = (_shuffled(chance + np.uint64(step)) >> np.uint64(32)).astype(np.int64)[some]
+            compare(drawn[some], close[first[some] + turn % (end - first)[some]])
+        drawn = drawn[np.lexsort((chance, shingle[drawn]))]
         for step in range(1, DRAWN + 1):
             beside = shingle[drawn[step:]] == shingle[drawn[:-step]]
             compare(drawn[step:][beside], drawn[:-step][beside])
@@ -335,8 +344,8 @@ def _similar_groups(documents: DataFrame, shingle: int, percent: int) -> DataFra
     known = run_folder(spark, "groups")
     components(near).write.parquet(known)
     # read back too: labels of known size can travel to the index instead of the index to them
-    more = links(spark.read.schema("id long, label long").parquet(known))
-    groups = components(near.unionAll(more)).toDF("set", "label")
+    first = spark.read.schema("id long, label long").parquet(known)
+    groups = merged_components(first, links(first)).toDF("set", "label")
     mine = sets.select("doc_id", "n", "id")
     # equal texts share a set and similar ones a group; either may hold a large part of all documents
     linked = salted_join(mine.where("id is not null"), groups, "id", "set", "doc_id", "left").select(
