@@ -57,8 +57,13 @@ def fact_balance_adjustments(adjustments: DataFrame, tz: str = LOCAL_TZ,
 
 
 def _split(amount: Column, primary: bool) -> Column:
-    is_primary = F.col("balance_type") == "primary"
-    return F.when(is_primary if primary else ~is_primary, amount).otherwise(F.lit(0))
+    return F.when(F.col("_primary") if primary else ~F.col("_primary"), amount).otherwise(F.lit(0))
+
+
+def _movements(ledger: DataFrame, kind: str, reference: str) -> DataFrame:
+    """Ledger rows of one type with only what their report needs, as they are shuffled several times."""
+    return ledger.where(F.col("type") == kind).select(
+        "id", "account_id", reference, "month", "created_at", "amount", (F.col("balance_type") == "primary").alias("_primary"))
 
 
 def report_increase_balance_adjustments(ledger: DataFrame, payments: DataFrame, accounts: DataFrame,
@@ -68,17 +73,18 @@ def report_increase_balance_adjustments(ledger: DataFrame, payments: DataFrame,
     ``ordered=False`` leaves out the final sort, for results that feed
     another aggregate or a stream.
     """
-    inc = ledger.where(F.col("type") == "increase")
+    inc = _movements(ledger, "increase", "payment_id")
     acc = _non_test(accounts).select(F.col("id").alias("_acc"), "email")
     pay = payments.select(F.col("id").alias("_pay"), "method", "notes")
     j = salted_join(inc, acc, "account_id", "_acc", "id")
     j = left_join_spreading_nulls(j, pay, "payment_id", "_pay", "id")
-    out = j.select(
+    if ordered:
+        j = j.orderBy(F.col("created_at").asc_nulls_last())
+    return j.select(
         "email", "month", "created_at", "method", F.col("amount").alias("total_amount"),
         _split(F.col("amount"), True).cast("double").alias("primary_amount"),
         _split(F.col("amount"), False).cast("double").alias("promotion_amount"),
         "notes")
-    return out.orderBy(F.col("created_at").asc_nulls_last()) if ordered else out
 
 
 def report_decrease_balance_adjustments(ledger: DataFrame, invoices_dim: DataFrame, accounts: DataFrame,
@@ -87,21 +93,20 @@ def report_decrease_balance_adjustments(ledger: DataFrame, invoices_dim: DataFra
 
     Ordered by email, service and time unless ``ordered=False``.
     """
-    dec = ledger.where(F.col("type") == "decrease")
+    dec = _movements(ledger, "decrease", "invoice_id")
     acc = _non_test(accounts).select(F.col("id").alias("_acc"), "email")
     inv = invoices_dim.select(F.col("id").alias("_inv"), "service_type", "billing_cycle")
     j = salted_join(dec, acc, "account_id", "_acc", "id")
     j = left_join_spreading_nulls(j, inv, "invoice_id", "_inv", "id")
-    out = j.select(
+    if ordered:
+        j = j.orderBy(F.col("email").asc_nulls_last(), F.col("service_type").asc_nulls_last(),
+                      F.col("created_at").asc_nulls_last())
+    return j.select(
         F.col("id").alias("balance_adjustment_id"), "email", "month", "created_at", "service_type",
         "billing_cycle", F.col("amount").alias("total_amount"),
         _split(F.col("amount"), True).cast("decimal(18,2)").alias("primary_amount"),
         _split(F.col("amount"), False).cast("decimal(18,2)").alias("promotion_amount"),
         F.col("_inv").alias("invoice_id"))
-    if not ordered:
-        return out
-    return out.orderBy(F.col("email").asc_nulls_last(), F.col("service_type").asc_nulls_last(),
-                       F.col("created_at").asc_nulls_last())
 
 
 def report_customer_usages(decreases: DataFrame) -> DataFrame:

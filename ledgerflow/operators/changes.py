@@ -60,22 +60,43 @@ def latest_changes(changes: DataFrame, keys, order_col: str | None = None,
 
 
 def upsert_with_deletes(target: DataFrame, changes: DataFrame, keys, order_col: str | None = "_updated",
-                        deleted_col: str = "deleted_at", null_keys: bool = False) -> DataFrame:
+                        deleted_col: str = "deleted_at", null_keys: bool = False, key_ranges: bool = False) -> DataFrame:
     """Apply a batch of keyed changes with tombstones to ``target``.
 
     Per key the latest change wins (see ``latest_changes``): a tombstone
     removes the key, any other change replaces the target row.  Keys absent
     from ``changes`` keep the target row.  Keys compare NULL-safely.  The
     result has the target's columns.
+
+    With ``key_ranges`` every row is shuffled just once and each task returns
+    a range of keys, as suits a table kept in buckets of keys.  All changes of
+    a key then meet in one task, so use it where keys change a few times only.
     """
     keys = _as_list(keys)
     cols = target.columns
+    if key_ranges:
+        return _upsert_by_range(target, changes, keys, order_col, deleted_col, null_keys)
     win = latest_changes(changes, keys, order_col, deleted_col, null_keys)
     kept = target.join(win.select(*keys), _null_safe_on(target, win, keys), "left_anti")
     fresh = win.where(F.col(deleted_col).isNull()).select(*cols)
     return kept.select(*cols).unionByName(fresh)
 
 
+def _upsert_by_range(target: DataFrame, changes: DataFrame, keys: list[str], order_col: str | None,
+                     deleted_col: str, null_keys: bool) -> DataFrame:
+    others = [c for c in changes.columns if c not in keys and c != order_col and c != deleted_col]
+    valid = changes if null_keys else changes.where(reduce(lambda a, b: a | b, [F.col(k).isNotNull() for k in keys]))
+    both = target.withColumn("_change", F.lit(False)).unionByName(
+        valid.withColumn("_change", F.lit(True)), allowMissingColumns=True).repartitionByRange(*keys)
+    # changes before target rows, the winner first among them, as in ``latest_changes``
+    order = [*([order_col] if order_col else []), F.col(deleted_col).isNotNull(), deleted_col, *others]
+    w = (Window.partitionBy(*keys).orderBy(F.desc("_change"), *[F.desc(c) if isinstance(c, str) else c.desc() for c in order])
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = both.withColumns({"_changed": F.first("_change").over(w), "_place": F.row_number().over(w)})
+    wins = (F.col("_place") == 1) & F.col(deleted_col).isNull()
+    return ranked.where(~F.col("_changed") | wins).select(*target.columns)
+
+
 def merge_latest(state: DataFrame, changes: DataFrame, keys, order_col: str,
                  deleted_col: str = "deleted_at") -> DataFrame:
     """Merge changes into a state that keeps tombstones and their order values.

@@ -55,7 +55,8 @@ def v4_invoice_rollup(invoices: DataFrame, bridge: DataFrame, lines: DataFrame,
     b = bridge.select("invoice_id", "invoice_line_id")
     ln = lines.select(F.col("id").alias("invoice_line_id"), F.col("product_name").alias("service_type"),
                       "subtotal", "total")
-    joined = inv.join(b, "invoice_id").join(ln, "invoice_line_id")
+    # invoices last: the rows then lie by invoice, and their sums need no further shuffle
+    joined = b.join(ln, "invoice_line_id").join(inv, "invoice_id")
     return (joined.groupBy("billing_cycle", "account_id", "service_type", "invoice_id", "status", "is_trial")
             .agg(F.sum("subtotal").cast(TOTAL).alias("subtotal"), F.sum("total").cast(TOTAL).alias("total"))
             .select(*V4_INVOICE_KEY, "status", "is_trial", "subtotal", "total"))

@@ -18,7 +18,7 @@ from ledgerflow.operators import v4invoices as v4
 from ledgerflow.operators.changes import upsert_with_deletes
 from ledgerflow.plans.models import DEFAULT_AS_OF, BillingModels
 from ledgerflow.session import run_folder
-from ledgerflow.sources.store import Bookmarks, TableStore
+from ledgerflow.sources.store import COMPRESSION, Bookmarks, TableStore
 from ledgerflow.sources.tables import SourceTables
 
 # Keys that share a bucket of a replicated table: some hundred megabytes of rows.
@@ -62,8 +62,8 @@ def run_daily(spark: SparkSession, tables: SourceTables | TableStore, store: Tab
     store.write("v4_invoice_rejects", v4.rejected_rows(m.materialize("v4_split", "v4_invoice_split")))
     store.write("customer_quarantine", sales.quarantine_customers(tables["crm_customers"])[1])
     for prop, table in DAILY_TABLES:
-        # statements read the ledger from some month on
-        m.materialize(prop, table, partition_by=["month"] if prop == "ledger" else None)
+        # statements read the ledger from some month on; it is the largest table and has few months, so it is not shuffled
+        m.materialize(prop, table, partition_by=["month"] if prop == "ledger" else None, gather=prop != "ledger")
     store.write("dim_accounts", acc.dim_accounts(tables["accounts"]))
     store.write("dim_payments", acc.dim_payments(tables["payments"]))
     store.write("report_customer_usages", acc.report_customer_usages(m.decreases))
@@ -82,7 +82,7 @@ def daily_transform_run(spark: SparkSession, source_dir: str, warehouse: str | N
 def _copied(changes: DataFrame, name: str) -> DataFrame:
     """The change set as read once: a live source may gain rows between the load and its bookmark."""
     folder = run_folder(changes.sparkSession, f"changes-{name}")
-    changes.write.parquet(folder)
+    changes.write.option("compression", COMPRESSION).parquet(folder)
     return changes.sparkSession.read.schema(changes.schema).parquet(folder)
 
 
@@ -98,7 +98,10 @@ def load_changes(spark: SparkSession, source: DataFrame, store: TableStore, name
     those that hold a changed key are read and written.
     """
     changes = source if bookmark is None else source.where(F.col(cursor) >= instant(bookmark))
-    changes = _copied(changes.where(F.col(cursor).isNotNull()), name)
+    changes = changes.where(F.col(cursor).isNotNull())
+    if not changes.inputFiles():
+        # files are listed once, when the source is opened, and give the same rows again; a database may not
+        changes = _copied(changes, name)
     bucket = F.coalesce(F.floor(F.col(key) / ids_per_bucket), F.lit(0)).alias("key_bucket")
     # one row per bucket, of which a change set touches few
     found = changes.groupBy(bucket).agg(F.max(cursor).alias("latest")).collect()
@@ -106,8 +109,8 @@ def load_changes(spark: SparkSession, source: DataFrame, store: TableStore, name
     prior = store.table(name).read_buckets(touched)
     target = prior if prior is not None else source.limit(0)
     marked = changes.withColumn("deleted_at", F.lit(None).cast("timestamp_ntz"))
-    new = upsert_with_deletes(target, marked, key, cursor)
-    store.write(name, new.select("*", bucket), buckets=("key_bucket", touched))
+    new = upsert_with_deletes(target, marked, key, cursor, key_ranges=True)
+    store.write(name, new.select("*", bucket), buckets=("key_bucket", touched), gather=False)
     return changes, max((r["latest"] for r in found), default=bookmark)
 
 

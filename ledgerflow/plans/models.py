@@ -42,12 +42,13 @@ class BillingModels:
         self.services = services
         self.wallets = wallets
 
-    def materialize(self, prop: str, table: str | None = None, partition_by: list[str] | None = None) -> DataFrame:
+    def materialize(self, prop: str, table: str | None = None, partition_by: list[str] | None = None,
+                    gather: bool = True) -> DataFrame:
         """Write model ``prop`` as a table (when a store is set); later models read the written version."""
         df = getattr(self, prop)
         if self.store is None:
             return df
-        out = self.store.write(table or prop, df, partition_by=partition_by)
+        out = self.store.write(table or prop, df, partition_by=partition_by, gather=gather)
         self.__dict__[prop] = out
         return out
 

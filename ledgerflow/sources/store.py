@@ -29,6 +29,9 @@ from ledgerflow.functions.timekeys import instant
 # Local disk has no rename that spares an existing file; within one process this lock stands in for it.
 _COMMITTING = threading.Lock()
 
+# Tables take about a fifth less space than with Spark's default, snappy.
+COMPRESSION = "zstd"
+
 
 class _FS:
     def __init__(self, spark: SparkSession, path: str):
@@ -143,7 +146,8 @@ class VersionedTable:
         return df.select(*schema.fieldNames())
 
     def write(self, df: DataFrame, mode: str = "overwrite", partition_by: list[str] | None = None,
-              batch: tuple[str, int | str] | None = None, buckets: tuple[str, list[int]] | None = None) -> int:
+              batch: tuple[str, int | str] | None = None, buckets: tuple[str, list[int]] | None = None,
+              gather: bool = True) -> int:
         """Write ``df`` as the next version and return its number.
 
         An append must have the table's columns and types.  If another writer
@@ -151,6 +155,10 @@ class VersionedTable:
         overwrite fails.  ``batch`` (stream, number) is recorded for
         ``last_batch``.  With ``buckets`` (column of whole numbers, which is
         not stored, and those replaced) the other buckets keep their files.
+
+        Rows of a partition value or bucket are gathered in few tasks first.
+        Without ``gather`` each task writes a file per value it holds, which
+        saves a shuffle of the table where tasks are large or hold few values.
         """
         if mode not in ("overwrite", "append"):
             raise ValueError(f"unknown mode {mode!r}")
@@ -163,12 +171,12 @@ class VersionedTable:
         schema, by = df.schema, partition_by
         if buckets:
             partition_by, schema = [buckets[0]], df.drop(buckets[0]).schema
-        if partition_by:
+        if partition_by and gather:
             # gather each partition value's rows into few tasks (adaptive execution
             # splits large values into advisory-sized pieces), so the file count
             # follows the data size rather than tasks x partition values
             df = df.hint("rebalance", *partition_by)
-        writer = df.write.mode("error")
+        writer = df.write.mode("error").option("compression", COMPRESSION)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.root}/data/{part}")
@@ -232,10 +240,12 @@ class TableStore:
         return self.run is not None and self.table(name).last_batch("run") == self.run
 
     def write(self, name: str, df: DataFrame, mode: str = "overwrite",
-              partition_by: list[str] | None = None, buckets: tuple[str, list[int]] | None = None) -> DataFrame:
+              partition_by: list[str] | None = None, buckets: tuple[str, list[int]] | None = None,
+              gather: bool = True) -> DataFrame:
         t = self.table(name)
         if not self.written(name):
-            t.write(df, mode=mode, partition_by=partition_by, buckets=buckets, batch=("run", self.run) if self.run else None)
+            t.write(df, mode=mode, partition_by=partition_by, buckets=buckets, gather=gather,
+                    batch=("run", self.run) if self.run else None)
         return t.read()
 
 

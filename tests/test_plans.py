@@ -61,6 +61,18 @@ def test_statements_read_only_the_months_they_need(spark, sf0001, scratch):
     assert again.where("month != '2024-03'").exceptAll(stale).count() == 0
 
 
+def test_invoice_line_sums_need_no_shuffle_after_the_joins(spark, sf0001):
+    from ledgerflow.jobs import extraction
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(extraction.v4_invoice_rollup(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert text.count("Exchange hashpartitioning") == 4
+
+
 def test_key_checks_read_every_table_once(spark, sf0001):
     from ledgerflow.jobs import extraction
 

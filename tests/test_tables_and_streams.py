@@ -142,6 +142,25 @@ def test_landed_json_offsets_and_schema(spark, scratch):
         landed.landed_scan(spark, str(folder), schemas.PAYMENT_REQUESTS, "json").collect()
 
 
+def test_upsert_by_key_ranges_equals_the_plain_one_and_shuffles_once(spark):
+    # made-up rows: keys repeated in the target, a NULL key on both sides, ties, repeats and tombstones
+    target = spark.createDataFrame([inv_row(i)[:-1] for i in (1, 2, 2, 3, 3, 4, 7, 7)] + [(None, *inv_row(8)[1:-1])] * 2,
+                                   schemas.INVOICES)
+    later = TS(2024, 2, 1)
+    ch = spark.createDataFrame([
+        inv_row(1, "open", later), inv_row(1, "void", TS(2024, 1, 15)), inv_row(2, "open", later),
+        inv_row(2, deleted=later, updated=later), inv_row(3, "draft", TS(2023, 6, 1)), inv_row(3, "open", None),
+        inv_row(5, "open", later), inv_row(5, "open", later), inv_row(5, "draft", later), inv_row(6, deleted=later),
+        (None, *inv_row(9)[1:]),
+    ], CHANGE_SCHEMA)
+    for order_col, null_keys in (("_updated", False), ("_updated", True), (None, False)):
+        plain = changes.upsert_with_deletes(target, ch, "id", order_col, null_keys=null_keys)
+        ranges = changes.upsert_with_deletes(target, ch, "id", order_col, null_keys=null_keys, key_ranges=True)
+        assert ranges._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+        assert ranges.columns == target.columns
+        assert rows_of(ranges) == rows_of(plain)
+
+
 def test_jdbc_slices_return_each_row_once(spark):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
